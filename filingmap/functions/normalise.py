@@ -12,6 +12,8 @@ rejected by the address check or the directory lookups downstream).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,9 @@ def file_day(source_file: str | Column = "source_file") -> Column:
     """Day a landed log file covers, from its name logYYYYMMDD.csv.gz."""
     digits = F.regexp_extract(_col(source_file), LOG_FILE_PATTERN, 1)
     return F.try_to_date(digits, "yyyyMMdd")
+
+
+def day_of_file(name: str) -> str | None:
+    """The ISO day of a landed file name (for driver-side bookkeeping of a few file names)."""
+    m = re.search(LOG_FILE_PATTERN, name)
+    return f"{m[1][:4]}-{m[1][4:6]}-{m[1][6:]}" if m else None
