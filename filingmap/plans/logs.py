@@ -207,3 +207,13 @@ g AS (
 SELECT ip_net, min(ts) AS start, max(ts) AS "end", CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT cik_norm) AS BIGINT) AS companies
 FROM g GROUP BY ip_net, sid"""
+
+
+def crawler_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None
+                       ) -> DataFrame:
+    """Crawler probability of each address-day in Oct-Dec 2016, learned from Jan-Sep's flags."""
+    from filingmap.operators import crawlers
+    from filingmap.session import run_folder
+    path = model_dir or run_folder(spark, "crawler-model") + "/model"
+    return crawlers.train_and_score(_log(spark, tables_dir), path, "2016-01-01", "2016-09-30",
+                                    "2016-10-01", "2016-12-31")
