@@ -34,7 +34,9 @@ def visitor_sessions(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
             .withColumn("secs", F.unix_seconds("ts"))
             .withColumn("hour", F.floor(F.col("secs") / 3600)))
 
-    in_hour = Window.partitionBy("ip_net", "hour").orderBy("secs")
+    # (ip_net, ts, cik_norm) is unique in base, so this order is total and
+    # the gap flags and their running sum see the rows in the same order.
+    in_hour = Window.partitionBy("ip_net", "hour").orderBy("secs", "cik_norm")
     gap = F.col("secs") - F.lag("secs").over(in_hour)
     local = (base.withColumn("brk", F.when(gap > gap_seconds, 1).otherwise(0))
              .withColumn("local", F.sum("brk").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))))

@@ -199,7 +199,7 @@ v AS (
                  TRY_CAST(split_part(ip_net, '.', 3) AS INT), TRY_CAST(split_part(ip_net, '.', 4) AS INT)) <= 255
 ),
 g AS (
-  SELECT *, sum(brk) OVER (PARTITION BY ip_net ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM (
+  SELECT *, sum(brk) OVER (PARTITION BY ip_net ORDER BY ts, brk DESC ROWS UNBOUNDED PRECEDING) AS sid FROM (
     SELECT *, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip_net ORDER BY ts)) > 1800
                    THEN 1 ELSE 0 END AS brk
     FROM v WHERE ts IS NOT NULL)

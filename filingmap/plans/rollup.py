@@ -14,7 +14,6 @@ from filingmap.session import run_folder
 from filingmap.sources import jdbc
 from filingmap.sources.fact_store import FactStore
 from filingmap.sources.logfiles import read_log_files
-from filingmap.sources.logfiles import log_file_name as file_name_of_day
 from filingmap.sources.tables import Tables
 
 
@@ -51,16 +50,16 @@ def backfill_rollup(spark: SparkSession, tables_dir: str, fact_path: str | None
 BACKFILL_ROLLUP_SQL = BASE_FACT + " SELECT date, cik, count, country_iso_code, geoname_id FROM fact"
 
 
-def run_daily_rollup(spark: SparkSession, log_folder: str, day: str, blocks: DataFrame,
+def run_daily_rollup(spark: SparkSession, log_path: str, day: str, blocks: DataFrame,
                      locations: DataFrame, fact_path: str) -> DataFrame:
     """Roll up one landed daily file and replace that day in the fact store.
 
-    The file ``<log_folder>/logYYYYMMDD.csv.gz`` is read with the declared
-    fifteen-field schema. The day is replaced even when it yields no rows, so
+    ``log_path`` is the day's landed file logYYYYMMDD.csv.gz (or a folder of
+    its parts), read with the declared fifteen-field schema. The day is replaced even when it yields no rows, so
     a rerun over a corrected file always leaves exactly its result. Returns the
     stored rows of the day.
     """
-    lines = read_log_files(spark, f"{log_folder.rstrip('/')}/{file_name_of_day(day)}")
+    lines = read_log_files(spark, log_path)
     store = FactStore(spark, fact_path)
     store.replace_day(rollup.daily_rollup(lines, blocks, locations, day), day)
     return store.read().where(F.col("date") == F.to_date(F.lit(day)))
