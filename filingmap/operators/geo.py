@@ -78,26 +78,45 @@ def longest_prefix_match(points: DataFrame, point_col: str, v4_blocks: DataFrame
 
 def geolocate_addresses(addresses: DataFrame, blocks: DataFrame, address_col: str = "ip_net"
                         ) -> DataFrame:
-    """Resolve distinct address strings to (address, valid, prefix_len, geoname_id).
+    """Resolve distinct address strings to (address, valid, prefix_len, geoname_id, ...).
 
-    Invalid addresses and addresses in no IPv4 block get NULL prefix_len and
-    geoname_id; IPv6 blocks never match.
+    One pass: each address is paired with every prefix length, left-joined to
+    the blocks on (length, key), and its longest match kept. Invalid addresses
+    and addresses in no IPv4 block get NULL prefix_len and geoname_id; IPv6
+    blocks never match. Other columns of ``addresses`` (which must be distinct
+    on ``address_col``) are carried along.
     """
-    distinct = addresses.select(address_col).where(F.col(address_col).isNotNull()).distinct()
-    with_long = distinct.select(address_col, ipv4_to_long(address_col).alias("_ip"))
+    extra = [c for c in addresses.columns if c != address_col]
     v4 = ipv4_blocks(blocks)
-    found = longest_prefix_match(with_long.where(F.col("_ip").isNotNull()).select("_ip").distinct(),
-                                 "_ip", v4)
-    return (with_long.join(found, "_ip", "left")
-            .select(address_col, is_valid_ipv4(address_col).alias("valid"),
-                    F.col("prefix_len").cast("int").alias("prefix_len"),
-                    F.col("geoname_id").cast("long").alias("geoname_id")))
+    lengths = [F.lit(n) for n in prefix_lengths(v4)] or [F.lit(None).cast("int")]
+    ip = ipv4_to_long(address_col)
+    probes = (addresses.where(F.col(address_col).isNotNull())
+              .select(*addresses.columns, ip.alias("_ip"), F.explode(F.array(*lengths)).alias("_len"))
+              .withColumn("_key", network_key(F.col("_ip"), F.col("_len"))))
+    keyed = v4.select(F.col("prefix_len").alias("_len"), F.col("net_key").alias("_key"),
+                      F.col("geoname_id").alias("_geo"), F.col("aligned").alias("_aligned"),
+                      F.col("network").alias("_network"))
+    joined = probes.join(keyed, ["_len", "_key"], "left")
+    # Ties between two spellings of one block resolve to the aligned one, then
+    # to the smaller text, so the answer never depends on task order.
+    rank = F.when(F.col("_network").isNotNull(),
+                  F.struct("_len", "_aligned", F.reverse("_network")))
+    best = F.max_by(F.struct(F.col("_len").alias("prefix_len"), F.col("_geo").alias("geoname_id")), rank)
+    return (joined.groupBy(address_col, *extra)
+            .agg(best.alias("_b"), F.max(F.col("_ip").isNotNull()).alias("valid"))
+            .select(address_col, "valid",
+                    F.col("_b.prefix_len").cast("int").alias("prefix_len"),
+                    F.col("_b.geoname_id").cast("long").alias("geoname_id"), *extra))
 
 
 def address_cities(addresses: DataFrame, blocks: DataFrame, address_col: str = "ip_net"
                    ) -> DataFrame:
-    """(address, geoname_id) for addresses that resolve to a city; others are absent."""
-    return (geolocate_addresses(addresses, blocks, address_col)
+    """(address, geoname_id) for addresses that resolve to a city; others are absent.
+
+    ``addresses`` may repeat an address; it is made distinct first.
+    """
+    distinct = addresses.select(address_col).distinct()
+    return (geolocate_addresses(distinct, blocks, address_col)
             .where(F.col("geoname_id").isNotNull())
             .select(address_col, "geoname_id"))
 

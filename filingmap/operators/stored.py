@@ -161,27 +161,34 @@ def request_quantiles(counts: DataFrame, accuracy: int = 10000) -> DataFrame:
 def forecast_daily_requests(counts: DataFrame, horizon: int = 14, history: int = 28) -> DataFrame:
     """Forecast each company's daily requests for ``horizon`` days after the last stored day.
 
-    A blend of the recent level (mean of the last ``history`` days, missing
-    days counting 0) and the weekday profile (mean of the same weekday over
-    those days). Companies with no requests in that window are forecast 0 and
-    omitted. Returns (cik, date, forecast, level, weekday_mean).
+    Robust to news bursts: over the last ``history`` days (missing days
+    counting 0) it takes the median day (the level) and the median of each
+    weekday (the weekday profile), and forecasts their mean for each future
+    day. Only companies with requests in that window are forecast; the grid
+    of their days is bounded by companies x history. Returns (cik, date,
+    forecast, level, weekday_median).
     """
     daily = daily_company_totals(counts)
     last_day = daily.agg(F.max("day")).first()[0]
     if last_day is None:
         return daily.select("cik", F.col("day").alias("date"), *[
-            F.lit(None).cast("double").alias(c) for c in ("forecast", "level", "weekday_mean")]).limit(0)
+            F.lit(None).cast("double").alias(c) for c in ("forecast", "level", "weekday_median")]).limit(0)
     last = F.lit(last_day)
-    recent = (daily.where(F.col("day") > F.date_sub(last, history))
-              .withColumn("dow", F.dayofweek("day")))
-    weeks = history / 7.0
-    level = recent.groupBy("cik").agg((F.sum("day_total") / F.lit(float(history))).alias("level"))
-    profile = recent.groupBy("cik", "dow").agg((F.sum("day_total") / F.lit(weeks)).alias("weekday_mean"))
+    first = F.date_sub(last, history - 1)
+    recent = daily.where(F.col("day") >= first)
+    grid = (recent.select("cik").distinct()
+            .select("cik", F.explode(F.sequence(first, last)).alias("day")))
+    filled = (grid.join(recent, ["cik", "day"], "left")
+              .select("cik", "day", F.coalesce("day_total", F.lit(0)).alias("day_total"),
+                      F.dayofweek("day").alias("dow")))
+    median = F.percentile_approx("day_total", 0.5, 10000).cast("double")
+    level = filled.groupBy("cik").agg(median.alias("level"))
+    profile = filled.groupBy("cik", "dow").agg(median.alias("weekday_median"))
     days = level.select("cik", "level", F.explode(F.sequence(
         F.date_add(last, 1), F.date_add(last, horizon))).alias("date"))
     out = (days.withColumn("dow", F.dayofweek("date"))
            .join(profile, ["cik", "dow"], "left")
-           .withColumn("weekday_mean", F.coalesce("weekday_mean", F.lit(0.0))))
+           .withColumn("weekday_median", F.coalesce("weekday_median", F.lit(0.0))))
     return out.select("cik", "date",
-                      (0.5 * F.col("level") + 0.5 * F.col("weekday_mean")).alias("forecast"),
-                      "level", "weekday_mean")
+                      (0.5 * F.col("level") + 0.5 * F.col("weekday_median")).alias("forecast"),
+                      "level", "weekday_median")

@@ -27,7 +27,8 @@ LOCATION_COUNTRIES_SQL = "SELECT geoname_id, country_iso_code FROM geo_locations
 def geolocate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct masked address of the log with its longest-prefix city."""
     t = Tables(spark, tables_dir)
-    return geo.geolocate_addresses(t.access_log.select(mask_ip("ip").alias("ip_net")), t.geo_blocks)
+    addresses = t.access_log.select(mask_ip("ip").alias("ip_net")).distinct()
+    return geo.geolocate_addresses(addresses, t.geo_blocks)
 
 
 GEOLOCATE_ADDRESSES_SQL = ("WITH " + ",".join([NORMALISED_LINES, V4_BLOCKS, LOCATED_ADDRESSES])
@@ -70,12 +71,11 @@ def unresolved_address_report(spark: SparkSession, tables_dir: str) -> DataFrame
     per_address = (t.access_log.where(F.col("ip").isNotNull())
                    .groupBy(mask_ip("ip").alias("ip_net"))
                    .agg(F.count(F.lit(1)).alias("lines")))
-    located = geo.geolocate_addresses(per_address.select("ip_net"), t.geo_blocks)
+    located = geo.geolocate_addresses(per_address, t.geo_blocks)
     reason = (F.when(~F.col("valid"), "invalid")
               .when(F.col("prefix_len").isNull(), "no_network")
               .when(F.col("geoname_id").isNull(), "country_only"))
-    return (per_address.join(located, "ip_net")
-            .select("ip_net", reason.alias("reason"), "lines")
+    return (located.select("ip_net", reason.alias("reason"), "lines")
             .where(F.col("reason").isNotNull()))
 
 

@@ -81,7 +81,7 @@ def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select(file_day("source_file").alias("day"), mask_ip("ip").alias("ip_net"),
                       repair_cik("cik", "accession").isNull().alias("no_key"))
               .groupBy("day", "ip_net", "no_key").agg(F.count(F.lit(1)).alias("n")))
-    located = geo.geolocate_addresses(groups.select("ip_net"), t.geo_blocks)
+    located = geo.geolocate_addresses(rollup.addresses_of(t.access_log).distinct(), t.geo_blocks)
     known = geo.location_countries(t.geo_locations).select(
         F.col("geoname_id").alias("known_id"))
     g = (groups.join(located, "ip_net", "left")
