@@ -33,8 +33,16 @@ def _long_from_octets(text: Column, pattern: str) -> Column:
 
 
 def ipv4_to_long(address: str | Column) -> Column:
-    """The address as an unsigned 32-bit number, NULL when not a valid IPv4 address."""
-    return _long_from_octets(_col(address), _OCTETS)
+    """The address as an unsigned 32-bit number, NULL when not a valid IPv4 address.
+
+    One regular-expression check of the shape, then the octets come from a
+    single-character split, which is much cheaper than four group extractions.
+    """
+    addr = _col(address)
+    parts = F.split(addr, r"\.", 4)
+    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
+    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+    return F.when(addr.rlike(_OCTETS) & (F.greatest(*octets) <= 255), value)
 
 
 def is_valid_ipv4(address: str | Column) -> Column:

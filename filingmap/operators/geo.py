@@ -48,6 +48,18 @@ def prefix_lengths(v4_blocks: DataFrame) -> list[int]:
     return sorted(r[0] for r in v4_blocks.select("prefix_len").distinct().collect())
 
 
+def unique_blocks(v4_blocks: DataFrame) -> DataFrame:
+    """One block per (prefix_len, net_key).
+
+    Two spellings of one network keep the aligned one, then the smaller text,
+    so lookups never depend on task order. Runs once over the block table.
+    """
+    pick = F.min_by(F.struct("geoname_id", "network"),
+                    F.struct((~F.col("aligned")).alias("a"), F.col("network").alias("n")))
+    return (v4_blocks.groupBy("prefix_len", "net_key").agg(pick.alias("b"))
+            .select("prefix_len", "net_key", F.col("b.geoname_id").alias("geoname_id")))
+
+
 def longest_prefix_match(points: DataFrame, point_col: str, v4_blocks: DataFrame,
                          lengths: list[int] | None = None) -> DataFrame:
     """For each distinct numeric address in ``points``, the longest-prefix block containing it.
@@ -64,16 +76,11 @@ def longest_prefix_match(points: DataFrame, point_col: str, v4_blocks: DataFrame
     probes = (points
               .select(point_col, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("prefix_len"))
               .withColumn("net_key", network_key(F.col(point_col), F.col("prefix_len"))))
-    # Ties between two spellings of the same block resolve to the aligned one,
-    # then to the smaller text, so the answer never depends on task order.
-    keyed = v4_blocks.select("prefix_len", "net_key", "geoname_id", "aligned",
-                             F.col("network").alias("_network"))
+    keyed = unique_blocks(v4_blocks)
     matches = probes.join(keyed, ["prefix_len", "net_key"])
-    best = F.max_by(F.struct("prefix_len", "geoname_id"),
-                    F.struct("prefix_len", "aligned", F.reverse("_network")))
-    return (matches.groupBy(point_col).agg(best.alias("b"))
-            .select(point_col, F.col("b.prefix_len").alias("prefix_len"),
-                    F.col("b.geoname_id").alias("geoname_id")))
+    return (matches.groupBy(point_col)
+            .agg(F.max("prefix_len").alias("prefix_len"),
+                 F.max_by("geoname_id", "prefix_len").alias("geoname_id")))
 
 
 def geolocate_addresses(addresses: DataFrame, blocks: DataFrame, address_col: str = "ip_net"
@@ -81,10 +88,10 @@ def geolocate_addresses(addresses: DataFrame, blocks: DataFrame, address_col: st
     """Resolve distinct address strings to (address, valid, prefix_len, geoname_id, ...).
 
     One pass: each address is paired with every prefix length, left-joined to
-    the blocks on (length, key), and its longest match kept. Invalid addresses
-    and addresses in no IPv4 block get NULL prefix_len and geoname_id; IPv6
-    blocks never match. Other columns of ``addresses`` (which must be distinct
-    on ``address_col``) are carried along.
+    the blocks on (length, key), and its longest match kept with a hash
+    aggregate. Invalid addresses and addresses in no IPv4 block get NULL
+    prefix_len and geoname_id; IPv6 blocks never match. Other columns of
+    ``addresses`` (which must be distinct on ``address_col``) are carried along.
     """
     extra = [c for c in addresses.columns if c != address_col]
     v4 = ipv4_blocks(blocks)
@@ -93,20 +100,15 @@ def geolocate_addresses(addresses: DataFrame, blocks: DataFrame, address_col: st
     probes = (addresses.where(F.col(address_col).isNotNull())
               .select(*addresses.columns, ip.alias("_ip"), F.explode(F.array(*lengths)).alias("_len"))
               .withColumn("_key", network_key(F.col("_ip"), F.col("_len"))))
-    keyed = v4.select(F.col("prefix_len").alias("_len"), F.col("net_key").alias("_key"),
-                      F.col("geoname_id").alias("_geo"), F.col("aligned").alias("_aligned"),
-                      F.col("network").alias("_network"))
-    joined = probes.join(keyed, ["_len", "_key"], "left")
-    # Ties between two spellings of one block resolve to the aligned one, then
-    # to the smaller text, so the answer never depends on task order.
-    rank = F.when(F.col("_network").isNotNull(),
-                  F.struct("_len", "_aligned", F.reverse("_network")))
-    best = F.max_by(F.struct(F.col("_len").alias("prefix_len"), F.col("_geo").alias("geoname_id")), rank)
-    return (joined.groupBy(address_col, *extra)
-            .agg(best.alias("_b"), F.max(F.col("_ip").isNotNull()).alias("valid"))
-            .select(address_col, "valid",
-                    F.col("_b.prefix_len").cast("int").alias("prefix_len"),
-                    F.col("_b.geoname_id").cast("long").alias("geoname_id"), *extra))
+    keyed = unique_blocks(v4).select(F.col("prefix_len").alias("_len"), F.col("net_key").alias("_key"),
+                                     F.col("geoname_id").alias("_geo"), F.lit(True).alias("_hit"))
+    hit_len = F.when(F.col("_hit"), F.col("_len"))
+    return (probes.join(keyed, ["_len", "_key"], "left")
+            .groupBy(address_col, *extra)
+            .agg(F.max(hit_len).alias("prefix_len"), F.max_by("_geo", hit_len).alias("geoname_id"),
+                 F.max(F.col("_ip").isNotNull()).alias("valid"))
+            .select(address_col, "valid", F.col("prefix_len").cast("int"),
+                    F.col("geoname_id").cast("long"), *extra))
 
 
 def address_cities(addresses: DataFrame, blocks: DataFrame, address_col: str = "ip_net"
