@@ -45,6 +45,24 @@ WHERE cik = params.c AND CAST(date AS DATE) BETWEEN CAST(params.s AS DATE) AND C
 GROUP BY country_iso_code"""
 
 
+# The same country totals as a parameterised statement over the registered views.
+COUNTRY_TOTALS_STATEMENT = """
+SELECT country_iso_code AS country, CAST(sum(count) AS BIGINT) AS value, country_iso_code AS name
+FROM access_counts
+WHERE cik = :cik AND date >= :start AND date <= :end
+  AND try_to_date(date, 'yyyy-MM-dd') BETWEEN to_date(:start) AND to_date(:end)
+  AND date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
+GROUP BY country_iso_code"""
+
+
+def country_totals_by_sql(spark: SparkSession, tables_dir: str, cik: str, start: str, end: str
+                          ) -> DataFrame:
+    """country_totals written as SQL over the table views, with bound parameters."""
+    from filingmap.sources.views import run_sql
+    return run_sql(spark, tables_dir, COUNTRY_TOTALS_STATEMENT,
+                   {"cik": cik, "start": start, "end": end}, names=["access_counts"])
+
+
 def city_totals(spark: SparkSession, tables_dir: str, cik: str | None = None,
                 start: str | None = None, end: str | None = None) -> DataFrame:
     """One company's requests by city over a date range."""

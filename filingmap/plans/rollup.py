@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmap.functions.dates import date_sequence, log_file_name, strict_date
+from filingmap.functions.dates import archive_path, date_sequence, log_file_name, strict_date
 from filingmap.functions.normalise import file_day, mask_ip, repair_cik
 from filingmap.operators import geo, rollup
 from filingmap.plans.oracle_sql import BASE_FACT, NORMALISED_LINES
@@ -270,6 +270,20 @@ FROM d LEFT JOIN l ON l.source_file = 'log' || strftime(d.day, '%Y%m%d') || '.cs
 LEFT JOIN s ON s.day = d.day"""
 
 
+def log_manifest(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """Every day from start to end with its date parts, archive path and landed file name.
+
+    archive_path is where the day's zip sits on the log site (YYYY/QtrN/logYYYYMMDD.zip);
+    data_file is the name the landed gzip CSV takes.
+    """
+    days = spark.range(1).select(F.explode(date_sequence(start, end)).alias("day"))
+    return days.select("day", F.year("day").alias("year"), F.month("day").alias("month"),
+                       F.dayofmonth("day").alias("day_of_month"), F.quarter("day").alias("quarter"),
+                       F.date_format("day", "yyyyMMdd").alias("yyyymmdd"),
+                       archive_path("day").alias("archive_path"),
+                       log_file_name("day").alias("data_file"))
+
+
 def export_fact_to_database(spark: SparkSession, tables_dir: str, url: str | None = None,
                             table: str = "log_geolocation",
                             properties: dict[str, str] | None = None) -> DataFrame:

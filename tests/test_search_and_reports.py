@@ -116,3 +116,20 @@ def test_validation_statuses(spark):
     assert got == {1: "unknown_cik", 2: "bad_date", 3: "reversed", 4: "ok", 5: "bad_date"}
 
 
+
+
+def test_sql_statement_equals_dataframe_plan(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    cik, start, end = jobs.report_params(spark.read.parquet(f"{folder}/access_counts.parquet"))
+    a = jobs.country_totals(spark, folder, cik, start, end).collect()
+    b = jobs.country_totals_by_sql(spark, folder, cik, start, end).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr) and a
+
+
+def test_manifest_of_2016(spark):
+    from filingmap.plans.rollup import log_manifest
+    rows = log_manifest(spark, "2016-01-01", "2016-12-31").orderBy("day").collect()
+    assert len(rows) == 366
+    assert rows[0]["archive_path"] == "2016/Qtr1/log20160101.zip"
+    assert rows[-1]["archive_path"] == "2016/Qtr4/log20161231.zip"
+    assert rows[-1]["data_file"] == "log20161231.csv.gz" and rows[59]["yyyymmdd"] == "20160229"
