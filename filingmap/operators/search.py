@@ -63,16 +63,22 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     literal = patterns.where(F.size("segments") > 0)
     longest = F.array_max(F.transform("segments", lambda s: F.length(s)))
     # Candidate anchors: every 3-gram of the segments, or failing that the longest segment.
+    plain = ((F.size("segments") == 1) & ~F.col("upper_kw").contains("_")
+             & ~F.col("upper_kw").contains("%"))
     options = literal.select(
-        "pattern",
+        "pattern", plain.alias("plain"), F.col("segments")[0].alias("run"),
         F.explode(F.when(longest >= GRAM_MAX,
                          F.flatten(F.transform("segments", lambda s: _grams(s, range(GRAM_MAX, GRAM_MAX + 1)))))
                   .otherwise(F.filter("segments", lambda s: F.length(s) == longest))).alias("gram"))
     anchors = (options.join(gram_freq, "gram", "left")
-               .groupBy("pattern")
+               .groupBy("pattern", "plain", "run")
                .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), "gram")).alias("gram")))
+    # A keyword without wildcards is one literal run: a substring test
+    # verifies it without building a regular expression per candidate.
+    matches = F.when(F.col("plain"), F.col("name").contains(F.col("run"))).otherwise(
+        F.like(F.col("name"), F.col("pattern")))
     verified = (anchors.join(name_grams, "gram")
-                .where(F.like(F.col("name"), F.col("pattern")))
+                .where(matches)
                 .groupBy("pattern")
                 .agg(F.sum("copies").alias("matches"), F.countDistinct("cik").alias("companies")))
 
