@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingmap.functions.ipv4 import ipv4_to_long, is_valid_ipv4, network_key, parse_network
+from filingmap.functions.ipv4 import ipv4_to_long, network_key, parse_network
 from filingmap.operators.joins import broadcast_if_small
 
 BUCKET_BITS = 16  # flattening works inside /16 buckets of the address space

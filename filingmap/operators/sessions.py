@@ -10,6 +10,10 @@ built with one window over an address's whole history. Instead:
 4. lines are mapped to their final session through a join on
    (address, hour, local session), and companies are counted per session
    with a distinct aggregate that is pre-aggregated on the map side.
+
+The local sessions feed both the chaining and the final join, so they are
+written once as a table in the session's shared checkpoint folder instead
+of being recomputed from the log for each use.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 
 from filingmap.functions.ipv4 import is_valid_ipv4
 from filingmap.functions.normalise import mask_ip, repair_cik
+from filingmap.session import materialize
 
 GAP_SECONDS = 30 * 60
 
@@ -39,7 +44,9 @@ def visitor_sessions(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
     in_hour = Window.partitionBy("ip_net", "hour").orderBy("secs", "cik_norm")
     gap = F.col("secs") - F.lag("secs").over(in_hour)
     local = (base.withColumn("brk", F.when(gap > gap_seconds, 1).otherwise(0))
-             .withColumn("local", F.sum("brk").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))))
+             .withColumn("local", F.sum("brk").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+             .select("ip_net", "hour", "local", "ts", "secs", "cik_norm", "n"))
+    local = materialize(local, "local-sessions")
 
     pieces = (local.groupBy("ip_net", "hour", "local")
               .agg(F.min("secs").alias("first"), F.max("secs").alias("last")))

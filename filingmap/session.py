@@ -65,3 +65,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/filingmap-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under a new run folder and return it read back.
+
+    Cuts the lineage of an intermediate used more than once: later uses read
+    the written files instead of recomputing the plan, and a lost executor
+    loses nothing since the folder is shared.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
