@@ -7,6 +7,9 @@ also parsed strictly so malformed text never matches.
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,23 @@ from filingmap.functions.text import strip_space, title_case
 TOP_CITIES = 20
 
 
+def check_period(start: str, end: str) -> None:
+    """Reject a report period whose dates are not real YYYY-MM-DD dates.
+
+    A reversed period is allowed and simply selects nothing.
+    """
+    for value in (start, end):
+        try:
+            ok = re.fullmatch(r"\d{4}-\d{2}-\d{2}", value or "") and date.fromisoformat(value)
+        except ValueError:
+            ok = False
+        if not ok:
+            raise ValueError(f"report dates must be YYYY-MM-DD, got {value!r}")
+
+
 def company_period(counts: DataFrame, cik: str, start: str, end: str) -> DataFrame:
     """Stored rows of one company with a date from start to end, both included."""
+    check_period(start, end)
     return counts.where((F.col("cik") == F.lit(cik))
                         & (F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))
                         & strict_date("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))

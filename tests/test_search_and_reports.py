@@ -133,3 +133,13 @@ def test_manifest_of_2016(spark):
     assert rows[0]["archive_path"] == "2016/Qtr1/log20160101.zip"
     assert rows[-1]["archive_path"] == "2016/Qtr4/log20161231.zip"
     assert rows[-1]["data_file"] == "log20161231.csv.gz" and rows[59]["yyyymmdd"] == "20160229"
+
+
+def test_malformed_report_dates_are_rejected(spark):
+    import pytest
+    counts = counts_df(spark, [(1, "7", 3, "2016-01-01", "AA")])
+    for bad in ("2016-13-01", "2016/03/05", "2016-02-30", ""):
+        with pytest.raises(ValueError):
+            reports.country_totals(counts, "7", bad, "2016-12-31")
+    assert reports.country_totals(counts, "7", "2016-12-31", "2016-01-01").count() == 0
+    assert reports.country_totals(counts, "7", "2016-01-01", "2016-01-01").count() == 1
