@@ -88,3 +88,47 @@ FROM norm n JOIN located l USING (ip_net)
 WHERE l.geoname_id IS NULL
 GROUP BY 1, 2""")
 
+
+
+# prepare_geo_blocks: every block parsed, as reference SQL.
+PREPARE_GEO_BLOCKS_SQL = r"""
+WITH p AS (
+  SELECT network, geoname_id,
+         regexp_matches(network, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}/\d{1,2}$') AS shape,
+         TRY_CAST(split_part(split_part(network, '/', 1), '.', 1) AS BIGINT) AS o1,
+         TRY_CAST(split_part(split_part(network, '/', 1), '.', 2) AS BIGINT) AS o2,
+         TRY_CAST(split_part(split_part(network, '/', 1), '.', 3) AS BIGINT) AS o3,
+         TRY_CAST(split_part(split_part(network, '/', 1), '.', 4) AS BIGINT) AS o4,
+         TRY_CAST(split_part(network, '/', 2) AS INTEGER) AS n
+  FROM geo_blocks
+), q AS (
+  SELECT *, coalesce(shape AND greatest(o1, o2, o3, o4) <= 255 AND n <= 32, false) AS v4,
+         o1 * 16777216 + o2 * 65536 + o3 * 256 + o4 AS a
+  FROM p
+)
+SELECT network,
+       CAST(CASE WHEN v4 THEN 4 WHEN network LIKE '%:%' THEN 6 END AS INTEGER) AS family,
+       CASE WHEN v4 THEN n END AS prefix_len,
+       CASE WHEN v4 THEN (a >> (32 - n)) << (32 - n) END AS first_ip,
+       CASE WHEN v4 THEN ((a >> (32 - n)) << (32 - n)) + (CAST(1 AS BIGINT) << (32 - n)) - 1 END AS last_ip,
+       CASE WHEN v4 THEN a = (a >> (32 - n)) << (32 - n) END AS aligned,
+       geoname_id
+FROM q"""
+
+# flatten_geo_blocks: elementary ranges between block edges, resolved by the
+# longest covering block, then consecutive ranges of equal city merged.
+FLATTEN_GEO_BLOCKS_SQL = "WITH " + V4_BLOCKS + r""",
+edges AS (SELECT first_ip AS p FROM blk UNION SELECT last_ip + 1 FROM blk),
+pieces AS (SELECT p AS s, lead(p) OVER (ORDER BY p) - 1 AS t FROM edges),
+covered AS (
+  SELECT pieces.s, pieces.t, arg_max_null(blk.geoname_id, blk.prefix_len) AS g
+  FROM pieces JOIN blk ON pieces.s BETWEEN blk.first_ip AND blk.last_ip
+  GROUP BY pieces.s, pieces.t
+),
+marked AS (
+  SELECT *, CASE WHEN lag(t) OVER (ORDER BY s) + 1 = s
+                  AND lag(g) OVER (ORDER BY s) IS NOT DISTINCT FROM g THEN 0 ELSE 1 END AS brk
+  FROM covered
+),
+runs AS (SELECT *, sum(brk) OVER (ORDER BY s ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT min(s) AS first_ip, max(t) AS last_ip, any_value(g) AS geoname_id FROM runs GROUP BY run"""

@@ -217,3 +217,36 @@ def crawler_classifier(spark: SparkSession, tables_dir: str, model_dir: str | No
     path = model_dir or run_folder(spark, "crawler-model") + "/model"
     return crawlers.train_and_score(_log(spark, tables_dir), path, "2016-01-01", "2016-09-30",
                                     "2016-10-01", "2016-12-31")
+
+
+# unmasked_address_lines: per-file address shapes, as reference SQL.
+UNMASKED_ADDRESS_LINES_SQL = r"""
+WITH c AS (
+  SELECT source_file, ip,
+         coalesce(regexp_matches(ip, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.[a-z]{3}$')
+                  AND greatest(TRY_CAST(split_part(ip, '.', 1) AS INT), TRY_CAST(split_part(ip, '.', 2) AS INT),
+                               TRY_CAST(split_part(ip, '.', 3) AS INT)) <= 255, false) AS masked,
+         coalesce(regexp_matches(ip, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$')
+                  AND greatest(TRY_CAST(split_part(ip, '.', 1) AS INT), TRY_CAST(split_part(ip, '.', 2) AS INT),
+                               TRY_CAST(split_part(ip, '.', 3) AS INT), TRY_CAST(split_part(ip, '.', 4) AS INT)) <= 255,
+                  false) AS full4
+  FROM access_log
+), f AS (
+  SELECT source_file,
+         CAST(count(*) FILTER (WHERE masked) AS BIGINT) AS masked,
+         CAST(count(*) FILTER (WHERE NOT masked AND full4) AS BIGINT) AS full_ipv4,
+         CAST(count(*) FILTER (WHERE ip IS NOT NULL AND NOT masked AND NOT full4) AS BIGINT) AS other,
+         CAST(count(*) FILTER (WHERE ip IS NULL) AS BIGINT) AS null_ip
+  FROM c GROUP BY source_file
+)
+SELECT * FROM f WHERE full_ipv4 + other + null_ip > 0"""
+
+# company_name_conflicts: names compared after trimming any white space, as reference SQL.
+COMPANY_NAME_CONFLICTS_SQL = r"""
+WITH t AS (
+  SELECT cik, name,
+         regexp_replace(name, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS trimmed
+  FROM cik_company
+)
+SELECT cik, CAST(count(DISTINCT trimmed) AS BIGINT) AS names, min(name) AS first_name
+FROM t GROUP BY cik HAVING count(DISTINCT trimmed) >= 2"""
