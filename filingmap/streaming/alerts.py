@@ -9,7 +9,7 @@ table, so the final alerts never depend on the order files arrive in.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,10 +55,14 @@ def run_spike_alerts(spark: SparkSession, source: str, partials_path: str, alert
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         part = daily_company_lines(batch).withColumn("batch_id", F.lit(batch_id))
+        # Partitioned by (day, batch): a replayed batch overwrites only its own
+        # parts, and re-evaluating a few days reads only those days.
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partials_path))
-        touched = [r[0] for r in spark.read.parquet(partials_path)
-                   .where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+         .partitionBy("day", "batch_id").parquet(partials_path))
+        files = spark.read.parquet(partials_path).inputFiles()
+        marker = f"/batch_id={batch_id}/"
+        touched = sorted({date.fromisoformat(f.split("/day=", 1)[1].split("/", 1)[0])
+                          for f in files if marker in f})
         if not touched:
             return
         # Touched days and the days whose baseline they enter: a short list of dates.
