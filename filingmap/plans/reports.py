@@ -120,9 +120,8 @@ FROM params"""
 
 
 def default_keyword(reqs: DataFrame) -> str:
-    """The keyword users searched most often (ties to the smallest)."""
-    row = (reqs.where((F.col("kind") == "search") & F.col("keyword").isNotNull()
-                      & (F.col("keyword") != ""))
+    """The keyword with a letter or digit that users searched most often (ties to the smallest)."""
+    row = (reqs.where((F.col("kind") == "search") & F.col("keyword").rlike(r"[\p{L}\p{N}]"))
            .groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), F.asc("keyword")).select("keyword").first())
     return row[0] if row else ""
@@ -138,7 +137,7 @@ def company_search(spark: SparkSession, tables_dir: str, keyword: str | None = N
 
 COMPANY_SEARCH_SQL = r"""
 WITH k AS (
-  SELECT keyword FROM report_requests WHERE kind = 'search' AND keyword IS NOT NULL AND keyword <> ''
+  SELECT keyword FROM report_requests WHERE kind = 'search' AND regexp_matches(keyword, '[\p{L}\p{N}]')
   GROUP BY keyword ORDER BY count(*) DESC, keyword LIMIT 1
 )
 SELECT cik, """ + TITLE_CASE_SQL.format(x=STRIP_SQL.format(x="name")) + r""" AS name
