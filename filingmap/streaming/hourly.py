@@ -22,11 +22,20 @@ from filingmap.streaming.common import log_stream, run_available
 
 
 def address_directory(blocks: DataFrame) -> DataFrame:
-    """(net24, geoname_id): the city of address net24 * 256 for every such address in a city."""
+    """(net24, geoname_id): the city of address net24 * 256 for every such address in a city.
+
+    Ranges are first cut at /16 boundaries and then expanded to /24 starts, so
+    no row expands into more than 65,536 (then 256) values, however wide its block.
+    """
     ranges = geo.flatten_blocks(blocks).where(F.col("geoname_id").isNotNull())
-    lo = F.ceil(F.col("first_ip") / 256).cast("long")
-    hi = F.floor(F.col("last_ip") / 256).cast("long")
-    return (ranges.where(lo <= hi)
+    pieces = ranges.select(
+        "first_ip", "last_ip", "geoname_id",
+        F.explode(F.sequence(F.shiftright("first_ip", 16), F.shiftright("last_ip", 16))).alias("b16"))
+    lo_ip = F.greatest(F.col("first_ip"), F.shiftleft(F.col("b16"), 16))
+    hi_ip = F.least(F.col("last_ip"), F.shiftleft(F.col("b16") + 1, 16) - 1)
+    lo = F.ceil(lo_ip / 256).cast("long")
+    hi = F.floor(hi_ip / 256).cast("long")
+    return (pieces.where(lo <= hi)
             .select(F.explode(F.sequence(lo, hi)).alias("net24"), "geoname_id"))
 
 

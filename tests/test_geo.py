@@ -74,3 +74,14 @@ def _first(net):
     a, n = net.split("/")
     o = [int(x) for x in a.split(".")]
     return (o[0] << 24 | o[1] << 16 | o[2] << 8 | o[3]) >> (32 - int(n)) << (32 - int(n))
+
+
+def test_address_directory_places_every_network_start(spark):
+    from filingmap.streaming.hourly import address_directory
+    rows = random_blocks(17) + [("12.0.0.0/8", 2)]
+    got = {r["net24"]: r["geoname_id"] for r in address_directory(make_blocks(spark, rows)).collect()}
+    rnd = random.Random(2)
+    probes = [rnd.randrange(10 << 16, 13 << 16) for _ in range(400)] + [12 << 16, (13 << 16) - 1]
+    for k in probes:
+        want = brute_city(rows, k << 8)
+        assert got.get(k) == (want[1] if want and want[1] is not None else None), k
