@@ -10,7 +10,7 @@ from filingmap.functions.normalise import file_day, mask_ip, repair_cik
 from filingmap.operators import geo, rollup
 from filingmap.plans.oracle_sql import BASE_FACT, NORMALISED_LINES
 from filingmap.schemas import LOG_FIELDS
-from filingmap.session import run_folder
+from filingmap.session import materialize, run_folder
 from filingmap.sources import jdbc
 from filingmap.sources.fact_store import FactStore
 from filingmap.sources.logfiles import read_log_files
@@ -60,8 +60,16 @@ def run_daily_rollup(spark: SparkSession, log_path: str, day: str, blocks: DataF
     stored rows of the day.
     """
     lines = read_log_files(spark, log_path)
+    # A gzip file is read by one task: spread its lines before the per-line
+    # work, count them once, and write the counts so the address list and the
+    # join read those instead of decompressing the file again.
+    parallelism = spark.sparkContext.defaultParallelism
+    counts = materialize(rollup.count_by_file_ip_company(lines.repartition(parallelism)),
+                         "day-counts")
+    fact = rollup.rollup_counts(counts, counts.select("ip_net"), blocks, locations,
+                                day=F.to_date(F.lit(day)))
     store = FactStore(spark, fact_path)
-    store.replace_day(rollup.daily_rollup(lines, blocks, locations, day), day)
+    store.replace_day(fact, day)
     return store.read().where(F.col("date") == F.to_date(F.lit(day)))
 
 
