@@ -58,13 +58,23 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     names = directory.groupBy("cik", "name").agg(F.count(F.lit(1)).alias("copies"))
     name_grams = names.select("cik", "name", "copies",
                               F.explode(_grams(F.col("name"), range(1, GRAM_MAX + 1))).alias("gram"))
-    gram_freq = name_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    gram_stats = name_grams.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("freq"), F.sum("copies").alias("rows"),
+        F.countDistinct("cik").alias("ciks"))
+    gram_freq = gram_stats.select("gram", "freq")
 
-    literal = patterns.where(F.size("segments") > 0)
-    longest = F.array_max(F.transform("segments", lambda s: F.length(s)))
-    # Candidate anchors: every 3-gram of the segments, or failing that the longest segment.
     plain = ((F.size("segments") == 1) & ~F.col("upper_kw").contains("_")
              & ~F.col("upper_kw").contains("%"))
+    # A plain keyword of at most GRAM_MAX characters is itself an indexed gram:
+    # its matches are that gram's totals, with no candidate join at all.
+    short = plain & (F.length(F.col("segments")[0]) <= GRAM_MAX)
+    direct = (patterns.where(short).select("pattern", F.col("segments")[0].alias("gram"))
+              .join(gram_stats, "gram", "left")
+              .select("pattern", F.col("rows").alias("matches"), F.col("ciks").alias("companies")))
+
+    literal = patterns.where((F.size("segments") > 0) & ~short)
+    longest = F.array_max(F.transform("segments", lambda s: F.length(s)))
+    # Candidate anchors: every 3-gram of the segments, or failing that the longest segment.
     options = literal.select(
         "pattern", plain.alias("plain"), F.col("segments")[0].alias("run"),
         F.explode(F.when(longest >= GRAM_MAX,
@@ -99,7 +109,7 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     wild_counts = (wild.join(cumulative, wild["underscores"] == cumulative["len"], "left")
                    .select("pattern", "matches", "companies"))
 
-    counted = verified.unionByName(wild_counts)
+    counted = verified.unionByName(direct).unionByName(wild_counts)
     return (patterns.select("upper_kw", "pattern").join(counted, "pattern", "left")
             .select("upper_kw", "pattern",
                     F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
