@@ -54,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         from filingmap.streaming import rollup as incremental
         landed = read_log_files(spark, args.landed)
         fact = incremental.incremental_rollup(spark, args.landed, landed, tables.geo_blocks,
-                                              tables.geo_locations, args.fact, args.checkpoint)
+                                              tables.geo_locations, args.fact, args.checkpoint,
+                                              landed_format="csv")
         print(json.dumps({"rows": fact.count()}))
     elif args.job == "land":
         from filingmap.streaming import landing

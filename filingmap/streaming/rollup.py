@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filingmap.functions.normalise import day_of_file
 from filingmap.operators import rollup
 from filingmap.sources.fact_store import FactStore
-from filingmap.streaming.common import log_stream, run_available
+from filingmap.streaming.common import landed_csv_stream, log_stream, run_available
 
 
 def recompute_days(spark: SparkSession, landed: DataFrame, files: list[str], blocks: DataFrame,
@@ -30,8 +30,12 @@ def recompute_days(spark: SparkSession, landed: DataFrame, files: list[str], blo
 def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: DataFrame,
                              blocks: DataFrame, locations: DataFrame, fact_path: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
-                             available_now: bool = True):
-    """Start the stream; ``landed`` is a batch view of the same landed files."""
+                             available_now: bool = True, landed_format: str = "parquet"):
+    """Start the stream; ``landed`` is a batch view of the same landed files.
+
+    ``landed_format`` is "parquet" for landed line tables or "csv" for the
+    gzip CSV day files.
+    """
     store = FactStore(spark, fact_path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +44,9 @@ def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: Data
         if files:
             recompute_days(spark, landed, files, blocks, locations, store)
 
-    writer = (log_stream(spark, landed_path, max_files_per_trigger).select("source_file")
+    source = (landed_csv_stream(spark, landed_path, max_files_per_trigger) if landed_format == "csv"
+              else log_stream(spark, landed_path, max_files_per_trigger))
+    writer = (source.select("source_file")
               .writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -48,8 +54,10 @@ def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: Data
 
 def incremental_rollup(spark: SparkSession, landed_path: str, landed: DataFrame, blocks: DataFrame,
                        locations: DataFrame, fact_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       landed_format: str = "parquet") -> DataFrame:
     """Process every file not yet processed, then return the stored fact."""
     run_available(start_incremental_rollup(spark, landed_path, landed, blocks, locations, fact_path,
-                                           checkpoint, max_files_per_trigger))
+                                           checkpoint, max_files_per_trigger,
+                                           landed_format=landed_format))
     return FactStore(spark, fact_path).read()
