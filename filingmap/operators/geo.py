@@ -170,18 +170,22 @@ def block_nesting_report(blocks: DataFrame) -> DataFrame:
 def flatten_blocks(blocks: DataFrame) -> DataFrame:
     """Non-overlapping address ranges, each with the city of its deciding block.
 
-    Every block start and end+1 is a boundary; so is every /16 bucket start,
-    which keeps each elementary range inside one bucket and lets the ordering
-    windows run per bucket instead of over the whole address space. Each
-    elementary range is resolved through its first address, uncovered ranges
-    are dropped, and consecutive ranges with equal city (NULL equal to NULL)
+    Every block start and end+1 is a boundary; so is every /16 bucket start
+    inside a wider block, which keeps each elementary range inside one bucket
+    and lets the ordering windows run per bucket instead of over the whole
+    address space. Each elementary range is resolved through its first
+    address, uncovered ranges are dropped, and consecutive ranges with equal city (NULL equal to NULL)
     are merged: first inside buckets, then, for the few runs that touch a
     bucket edge (at most two per bucket), across buckets.
     """
-    spark = blocks.sparkSession
     v4 = ipv4_blocks(blocks)
-    bucket_starts = spark.range(0, 1 << (32 - BUCKET_BITS)).select(
-        F.shiftleft(F.col("id"), BUCKET_BITS).alias("b"))
+    # Blocks wider than a bucket add the starts of the buckets they run into,
+    # so every elementary range stays inside one bucket; narrower blocks never
+    # cross a bucket edge. There are at most 2^16 distinct such starts.
+    wide = v4.where(F.col("prefix_len") < 32 - BUCKET_BITS)
+    bucket_starts = wide.select(F.explode(F.sequence(
+        F.shiftright("first_ip", BUCKET_BITS) + 1, F.shiftright("last_ip", BUCKET_BITS))).alias("k")
+    ).select(F.shiftleft(F.col("k"), BUCKET_BITS).alias("b"))
     bounds = (v4.select(F.col("first_ip").alias("b"))
               .union(v4.select((F.col("last_ip") + 1).alias("b")))
               .union(bucket_starts)
