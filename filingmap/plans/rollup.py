@@ -64,8 +64,9 @@ def run_daily_rollup(spark: SparkSession, log_path: str, day: str, blocks: DataF
     # work, count them once, and write the counts so the address list and the
     # join read those instead of decompressing the file again.
     parallelism = spark.sparkContext.defaultParallelism
-    counts = materialize(rollup.count_by_file_ip_company(lines.repartition(parallelism)),
-                         "day-counts")
+    if lines.rdd.getNumPartitions() < parallelism:
+        lines = lines.repartition(parallelism)
+    counts = materialize(rollup.count_by_file_ip_company(lines), "day-counts")
     fact = rollup.rollup_counts(counts, counts.select("ip_net"), blocks, locations,
                                 day=F.to_date(F.lit(day)))
     store = FactStore(spark, fact_path)
