@@ -5,11 +5,14 @@ A keyword K matches a stored name when the name is LIKE '%' + upper(K) + '%'
 every distinct pattern with every name would be a cross product, so the
 directory is indexed by its character n-grams (lengths 1 to 3) instead:
 
-* each pattern picks one anchor gram from its literal text, the one that the
-  fewest names contain (a 3-gram when the literal text allows, else its
-  longest shorter piece);
+* a keyword without wildcards of at most three characters is itself an
+  indexed gram, so its matches are that gram's totals: no candidates at all;
+* any other pattern picks one anchor gram from its literal text, the one
+  that the fewest names contain (a 3-gram when the literal text allows, else
+  its longest shorter piece);
 * candidates are the names containing the anchor (an equi-join on the gram),
-  and Spark's LIKE then verifies each candidate exactly;
+  verified exactly: a substring test for a keyword without wildcards,
+  Spark's LIKE otherwise;
 * a pattern with no literal character ('', '%', '__') matches exactly the
   names at least as long as its '_' count; those are answered from a
   cumulative histogram of name lengths, with no join to names at all.
