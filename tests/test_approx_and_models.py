@@ -96,3 +96,28 @@ def test_forecast_beats_zero_on_held_out_days(spark):
     err = joined.agg(F.sum(F.abs(F.col("forecast") - F.col("day_total"))).alias("model"),
                      F.sum(F.abs(F.col("day_total"))).alias("zero")).first()
     assert err["model"] < err["zero"]
+
+
+def test_heavy_hitter_bounds_on_made_up_skew(spark):
+    # Made-up log: one company holds a third of the lines, a few more are common,
+    # and a long tail of rare ones; spread over many small partitions.
+    import random
+    from filingmap.schemas import ACCESS_LOG
+    rnd = random.Random(4)
+    rows = []
+    for i in range(9000):
+        r = rnd.random()
+        cik = "1000.0" if r < 1 / 3 else (f"{2000 + rnd.randrange(5)}.0" if r < 0.5 else f"{3000 + rnd.randrange(3000)}.0")
+        rows.append(("1.2.3.abc", "2016-03-01", "00:00:00", "0.0", cik, "0001-16-1", "a", "200.0", "1.0",
+                     "0.0", "0.0", "0.0", "0.0", "0.0", None, f"log201603{1 + i % 28:02d}.csv.gz"))
+    lines = spark.createDataFrame(rows, ACCESS_LOG).repartition(24)
+    exact = {}
+    for r in rows:
+        exact[r[4][:-2]] = exact.get(r[4][:-2], 0) + 1
+    total = len(rows)
+    for k in (1000, 30):
+        got = {r["cik_norm"]: r["lines_est"] for r in approx.approx_top_companies(lines, k=k).collect()}
+        for c, e in got.items():
+            assert exact[c] <= e <= exact[c] + total / (k + 1)
+        assert all(c in got for c, n in exact.items() if n > 0.01 * total)
+        assert got["1000"] >= exact["1000"]
