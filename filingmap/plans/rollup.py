@@ -220,11 +220,12 @@ SELECT date, cik, count, country_iso_code, geoname_id FROM fact"""
 
 def backfill_missing_days(spark: SparkSession, tables_dir: str, store_path: str | None = None
                           ) -> DataFrame:
-    """Roll up only the file days the store lacks, and append them to the store.
+    """Roll up only the file days the store lacks, and add them to the store.
 
     Days the store already holds are never recomputed. The missing days are a
     short list (one entry per calendar day), so they are pushed into the log
-    scan as a filter on the file name. Returns the appended rows.
+    scan as a filter on the file name. The new days are written whole, so a
+    repeated run leaves the store as it was. Returns the added rows.
     """
     t = Tables(spark, tables_dir)
     file_days = t.access_log.select("source_file").distinct().select(
@@ -236,7 +237,7 @@ def backfill_missing_days(spark: SparkSession, tables_dir: str, store_path: str
     new_rows = rollup.backfill_rollup(lines, t.geo_blocks, t.geo_locations)
     path = store_path or run_folder(spark, "store") + "/daily_access"
     store = FactStore(spark, path)
-    store.append(new_rows)
+    store.replace_days(new_rows)
     days = [r[0] for r in file_days.where(F.col("source_file").isin(missing)).select("day").collect()]
     return store.read().where(F.col("date").isin(days))
 

@@ -50,3 +50,12 @@ def test_landed_files_round_trip_odd_rows(spark):
     write_log_files(df, folder)
     back = read_log_files(spark, folder).select(*LOG_FIELDS, "source_file")
     assert canon_rows(back.collect()) == canon_rows(df.collect())
+
+
+def test_backfill_missing_days_twice_leaves_the_store_unchanged(spark):
+    from filingmap.plans.rollup import backfill_missing_days
+    folder = os.path.join(data_root(), "sf0.001")
+    path = run_folder(spark, "missing-twice") + "/store"
+    first = canon_rows(backfill_missing_days(spark, folder, store_path=path).collect())
+    second = canon_rows(backfill_missing_days(spark, folder, store_path=path).collect())
+    assert first == second and first
