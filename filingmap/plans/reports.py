@@ -18,6 +18,8 @@ def report_params(counts: DataFrame) -> tuple[str, str, str]:
     """
     top = (counts.groupBy("cik").agg(F.sum("count").alias("t"))
            .orderBy(F.desc("t"), F.asc("cik")).select("cik").first())
+    if top is None:
+        raise ValueError("the stored counts are empty: pass cik, start and end explicitly")
     span = counts.agg(F.min("date"), F.max("date")).first()
     return top[0], span[0], span[1]
 

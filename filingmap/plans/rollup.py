@@ -76,7 +76,10 @@ def run_daily_rollup(spark: SparkSession, log_path: str, day: str, blocks: DataF
 
 def first_file_day(lines: DataFrame) -> str:
     """The earliest file day of the log as YYYY-MM-DD (a one-row aggregate)."""
-    return str(lines.select(F.min(file_day("source_file"))).first()[0])
+    day = lines.select(F.min(file_day("source_file"))).first()[0]
+    if day is None:
+        raise ValueError("the log holds no line of a logYYYYMMDD.csv.gz file")
+    return str(day)
 
 
 def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

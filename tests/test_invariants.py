@@ -13,6 +13,8 @@ from filingmap.sources.logfiles import read_log_files, write_log_files
 from filingmap.sources.tables import Tables
 from tests.conftest import canon_rows, data_root
 
+ACCESS_LOG_SCHEMA = ACCESS_LOG
+
 
 def test_country_totals_equal_city_totals(spark):
     counts = Tables(spark, os.path.join(data_root(), "sf0.01")).access_counts
@@ -59,3 +61,15 @@ def test_backfill_missing_days_twice_leaves_the_store_unchanged(spark):
     first = canon_rows(backfill_missing_days(spark, folder, store_path=path).collect())
     second = canon_rows(backfill_missing_days(spark, folder, store_path=path).collect())
     assert first == second and first
+
+
+def test_default_parameters_need_data(spark):
+    import pytest
+    from filingmap.plans.reports import report_params
+    from filingmap.plans.rollup import first_file_day
+    empty_counts = spark.createDataFrame([], "geoname_id bigint, cik string, count bigint, date string, "
+                                             "country_iso_code string")
+    with pytest.raises(ValueError):
+        report_params(empty_counts)
+    with pytest.raises(ValueError):
+        first_file_day(spark.createDataFrame([], ACCESS_LOG_SCHEMA))
