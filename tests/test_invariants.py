@@ -13,8 +13,6 @@ from filingmap.sources.logfiles import read_log_files, write_log_files
 from filingmap.sources.tables import Tables
 from tests.conftest import canon_rows, data_root
 
-ACCESS_LOG_SCHEMA = ACCESS_LOG
-
 
 def test_country_totals_equal_city_totals(spark):
     counts = Tables(spark, os.path.join(data_root(), "sf0.01")).access_counts
@@ -72,4 +70,4 @@ def test_default_parameters_need_data(spark):
     with pytest.raises(ValueError):
         report_params(empty_counts)
     with pytest.raises(ValueError):
-        first_file_day(spark.createDataFrame([], ACCESS_LOG_SCHEMA))
+        first_file_day(spark.createDataFrame([], ACCESS_LOG))
