@@ -61,18 +61,16 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     names = directory.groupBy("cik", "name").agg(F.count(F.lit(1)).alias("copies"))
     name_grams = names.select("cik", "name", "copies",
                               F.explode(_grams(F.col("name"), range(1, GRAM_MAX + 1))).alias("gram"))
-    gram_stats = name_grams.groupBy("gram").agg(
-        F.count(F.lit(1)).alias("freq"), F.sum("copies").alias("rows"),
-        F.countDistinct("cik").alias("ciks"))
-    gram_freq = gram_stats.select("gram", "freq")
-
     plain = ((F.size("segments") == 1) & ~F.col("upper_kw").contains("_")
              & ~F.col("upper_kw").contains("%"))
     # A plain keyword of at most GRAM_MAX characters is itself an indexed gram:
     # its matches are that gram's totals, with no candidate join at all.
     short = plain & (F.length(F.col("segments")[0]) <= GRAM_MAX)
-    direct = (patterns.where(short).select("pattern", F.col("segments")[0].alias("gram"))
-              .join(gram_stats, "gram", "left")
+    direct_grams = patterns.where(short).select("pattern", F.col("segments")[0].alias("gram"))
+    # Totals only for the grams some keyword asks for.
+    gram_stats = (name_grams.join(direct_grams.select("gram").distinct(), "gram", "left_semi")
+                  .groupBy("gram").agg(F.sum("copies").alias("rows"), F.countDistinct("cik").alias("ciks")))
+    direct = (direct_grams.join(gram_stats, "gram", "left")
               .select("pattern", F.col("rows").alias("matches"), F.col("ciks").alias("companies")))
 
     literal = patterns.where((F.size("segments") > 0) & ~short)
@@ -83,6 +81,9 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
         F.explode(F.when(longest >= GRAM_MAX,
                          F.flatten(F.transform("segments", lambda s: _grams(s, range(GRAM_MAX, GRAM_MAX + 1)))))
                   .otherwise(F.filter("segments", lambda s: F.length(s) == longest))).alias("gram"))
+    # Frequencies only for the grams the keywords could anchor on.
+    gram_freq = (name_grams.join(options.select("gram").distinct(), "gram", "left_semi")
+                 .groupBy("gram").agg(F.count(F.lit(1)).alias("freq")))
     anchors = (options.join(gram_freq, "gram", "left")
                .groupBy("pattern", "plain", "run")
                .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), "gram")).alias("gram")))
