@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmap.llm import language, mixing, near_duplicates, tokens, toxicity
+from filingmap.llm import (embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
+                           tokens, toxicity)
 from filingmap.sources.tables import read_table
 
 
@@ -54,3 +55,25 @@ def score_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = toxicity.learn(documents.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(documents, lexicon).select(
         "doc_id", (_fold_of(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(documents)
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents, one row per document and license."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def find_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every vector by cosine; the smallest id of a group is kept."""
+    found = embedding_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return metric_tree.largest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
