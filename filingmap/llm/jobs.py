@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingmap.llm import (embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
-                           tokens, toxicity)
+                           passages, tokens, toxicity)
 from filingmap.sources.tables import read_table
 
 
@@ -77,3 +77,9 @@ def find_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFra
 def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector."""
     return metric_tree.largest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur again."""
+    found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Families of common languages by ISO 639-1 code; any other language is a family of its own.
@@ -113,14 +113,18 @@ def fit(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Langua
     return LanguageModel(families, machines)
 
 
-def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document, from its whole text alone."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
+    """A column function from text to ``lang_pred`` and ``score``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shared.value.predict(text) for text in batch.text]
-            yield pd.DataFrame({"doc_id": batch.doc_id, "lang_pred": [f[0] for f in found],
-                                "score": [f[1] for f in found]})
+    return predict
 
-    return documents.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+
+def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score`` for every document, from its whole text alone."""
+    predict = predictor(documents.sparkSession, model)
+    return documents.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
