@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 # Documents that one window partition ranks; larger sources are cut into more ranges.
-RANKED_TOGETHER = 20_000
+RANKED_TOGETHER = 4_000
 
 
 def source_targets(sized: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
