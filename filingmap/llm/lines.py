@@ -12,31 +12,31 @@ from filingmap.llm.linking import linked_components
 from filingmap.operators.joins import broadcast_if_small
 
 # Least hashes of a line's shingles that go into its signature. A band is two neighbours in their
-# order; lines with a shingle similarity of 0.75 share one of the nine bands in 99.4% of cases.
-SIGNATURE = 10
+# order; lines with a shingle similarity of 0.8 share one of the seven bands in 99.2% of cases.
+SIGNATURE = 8
 # Characters in a shingle, for signatures and for the exact comparison.
 SIGNATURE_WIDTH, WIDTH = 12, 8
 # Shorter lines, such as brackets, bullets and single words, are always kept.
 SHORTEST = 20
 
 
-def _signature(line: Column) -> Column:
-    """Band keys of a line from its character shingles.
+def _hashed_runs(line: Column, pattern: str) -> Column:
+    """Distinct hashes of what the first group of a pattern matches."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)),
+                                        lambda gram: F.xxhash64(gram)))
+
+
+def _buckets(lines: DataFrame) -> DataFrame:
+    """``key, id`` rows: a line's bands, from its character shingles.
 
     Shingles start wherever the character before is no Latin letter or digit:
     at each word, and at every character of scripts without spaces.
     """
-    pattern = rf"(?s)(?<![a-z0-9à-ÿ])(?=(.{{1,{SIGNATURE_WIDTH}}}))"
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda gram: F.xxhash64(gram))
-    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SIGNATURE)
-    pairs = F.transform(F.slice(least, 2, SIGNATURE), lambda value, i: F.xxhash64(F.get(least, i), value))
-    return F.when(F.size(least) < 2, least).otherwise(pairs)
-
-
-def _shingles(line: Column) -> Column:
-    """All distinct runs of ``WIDTH`` characters, as hashes."""
-    grams = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{WIDTH}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(grams, lambda gram: F.xxhash64(gram)))
+    starts = rf"(?s)(?<![a-z0-9à-ÿ])(?=(.{{1,{SIGNATURE_WIDTH}}}))"
+    least = F.slice(F.sort_array(_hashed_runs(F.col("line"), starts)), 1, SIGNATURE)
+    pairs = F.zip_with(F.slice("least", 1, F.greatest(F.size("least") - 1, F.lit(1))),
+                       F.slice("least", 2, SIGNATURE), lambda one, next_one: F.xxhash64(one, next_one))
+    return lines.select("id", least.alias("least")).select("id", F.explode(pairs).alias("key"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -45,40 +45,45 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     Of all lines whose sets of character shingles are linked by ``similarity``
     or more, the first stays: the one with the smallest doc_id and line number.
     ``version`` is a hash of the text that tells apart rows with one doc_id.
-    Case and outer spaces don't count.
+    Case and outer spaces don't count. Equal lines are one line to the search.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    line = F.lower(F.trim("line"))
     lines = (texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-             .select(F.struct("doc_id", "version", "number").alias("place"), line.alias("line"))
-             .where(F.length("line") >= SHORTEST))
-    # Two independent hashes identify equal lines.
-    placed = lines.select("place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                          _signature(F.col("line")).alias("bands")).checkpoint()
-    distinct = placed.groupBy("h1", "h2").agg(F.min(F.struct("place", "bands")).alias("first"),
-                                              F.count("*").alias("n")).checkpoint()
-    buckets = distinct.select(F.col("first.place").alias("id"), F.explode("first.bands").alias("key"))
-    shared = (buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    candidates = buckets.join(shared, "key").select("key", "id").checkpoint()
-    wanted = broadcast_if_small(candidates.select(F.col("id").alias("place")).distinct().checkpoint())
-    sets = (lines.join(wanted, "place", "left_semi").distinct()
-            .select(F.col("place").alias("a"), _shingles(F.col("line")).alias("shingles")).checkpoint())
+             .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= SHORTEST)
+             .withColumn("id", F.xxhash64("line")))
+    buckets = _buckets(lines).checkpoint()
+    shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    candidates = buckets.join(shared.select("key"), "key").select("key", "id").distinct().checkpoint()
+    wanted = broadcast_if_small(candidates.select("id").distinct().checkpoint())
+    compared = lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+
+    runs = rf"(?s)(?=(.{{{WIDTH}}}))"
+
+    def elements(ids: DataFrame) -> DataFrame:
+        sets = compared.join(ids, "id", "left_semi").select("id", _hashed_runs(F.col("line"), runs).alias("found"))
+        return sets.select("id", F.explode("found").alias("element"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("others"))
-        both = F.size(F.array_intersect("shingles", "others"))
-        return (pairs.join(sets, "a").join(other, "b")
-                .where(both >= similarity * (F.size("shingles") + F.size("others") - both)))
-
-    components = linked_components(candidates, verify)
-    first = distinct.select("h1", "h2", "n", F.col("first.place").alias("node"))
-    if components is None:
-        kept = first.where("n > 1").select("h1", "h2", F.col("node").alias("keep"))
-    else:
-        kept = (first.join(components, "node", "left").where("n > 1 OR component IS NOT NULL")
-                .select("h1", "h2", F.coalesce("component", "node").alias("keep")))
-    return (placed.select("place", "h1", "h2").join(kept, ["h1", "h2"]).where("place != keep")
-            .groupBy("place.doc_id", "place.version").agg(F.collect_set("place.number").alias("dropped")))
+        both = F.size(F.array_intersect("x", "y"))
+        return (pairs.join(compared.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
+                .join(compared.select(F.col("id").alias("b"), F.col("line").alias("two")), "b")
+                .select("a", "b", _hashed_runs(F.col("one"), runs).alias("x"),
+                        _hashed_runs(F.col("two"), runs).alias("y"))
+                .where(both >= similarity * (F.size("x") + F.size("y") - both)))
+
+    components = linked_components(candidates, verify, elements, similarity)
+    placed = lines.select("doc_id", "version", "number", "id")
+    if components is not None:
+        placed = (placed.join(broadcast_if_small(components.withColumnRenamed("node", "id")), "id", "left")
+                  .withColumn("id", F.coalesce("component", "id")).drop("component"))
+    placed = placed.checkpoint()
+    place = F.struct("doc_id", "version", "number")
+    # Numbers alone find the lines that repeat; only those need their first place.
+    repeated = placed.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    placed = placed.join(repeated, "id")
+    first = placed.groupBy("id").agg(F.min(place).alias("first"))
+    return (placed.join(first, "id").where(~place.eqNullSafe(F.col("first")))
+            .groupBy("doc_id", "version").agg(F.collect_set("number").alias("dropped")))
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:

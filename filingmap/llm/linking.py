@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmap.llm.components import connected_components
@@ -14,54 +14,65 @@ def _in_order(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def linked_components(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """``node, component`` for all rows linked to a smaller one, or None if no bucket is shared.
+def prefix_buckets(elements: DataFrame, similarity: float) -> DataFrame:
+    """``key, id`` rows such that any two sets at least ``similarity`` alike share a key.
+
+    ``elements`` holds a row ``id, element`` for each member of each set. With
+    all elements ordered from rare to frequent, two such sets must meet within
+    the first quarter or so of each, so frequent elements seldom become keys.
+    """
+    seen = elements.groupBy("element").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("id").orderBy("n", "element")
+    ranked = (elements.join(seen, "element").withColumn("rank", F.row_number().over(order))
+              .withColumn("size", F.count("*").over(Window.partitionBy("id"))))
+    within = F.col("rank") <= F.col("size") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1
+    return ranked.where(within & (F.col("n") > 1)).select(F.col("element").alias("key"), "id")
+
+
+def linked_components(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                      elements: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame | None:
+    """``node, component`` for all rows linked to a smaller one, or None if there is no link.
 
     ``buckets`` holds ``key, id`` rows; ``verify`` gets distinct ``a, b`` pairs
-    of ids and returns those that are truly linked.
+    of ids and returns those that are truly linked; ``elements`` gives the
+    ``id, element`` rows of the sets whose ids it gets.
 
-    A round compares each member of a bucket with one member of another
-    component, which costs as many comparisons as there are members and soon
-    leaves one component in a bucket full of copies. Once a round finds
-    nothing, only members still in different components are left, and all
-    their pairs are compared. So no link that would join two components is missed.
+    Two rounds compare each member of a bucket with one member of another
+    component, which costs as many comparisons as there are members and leaves
+    few components in a bucket full of copies. Members still apart are put into
+    new, far smaller buckets by their rarest elements, and all pairs of
+    different components in these are compared, so no link is given up.
     """
     shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = buckets.join(shared.select("key"), "key").select("key", "id").distinct().checkpoint()
-    if members.isEmpty():
-        return None
     links = tested = components = None
-    seed, last = 0, False
-    while True:
+    for step in ("smallest", "other", "rest"):
         placed = members.withColumn("component", F.col("id"))
         if components is not None:
             placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
                       .withColumn("component", F.coalesce("component", "id")))
-        if last:
-            other = placed.select("key", F.col("id").alias("partner"), F.col("component").alias("other"))
-            pairs = placed.join(other, "key").where("component < other")
+        member = F.struct("component", "id")
+        ends = (placed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+                .where("low.component < high.component"))
+        if step == "rest":
+            apart = placed.join(ends.select("key"), "key").select("id", "component").distinct().checkpoint()
+            keyed = (prefix_buckets(elements(apart.select("id")), similarity).join(apart, "id")
+                     .select("key", "id", "component").checkpoint())
+            other = keyed.select("key", F.col("id").alias("partner"), F.col("component").alias("other"))
+            pairs = keyed.join(other, "key").where("component < other")
         else:
-            # The first round compares with the smallest id, later ones with changing components.
-            order = F.lit(0) if seed == 0 else F.xxhash64(F.lit(seed), "component")
-            member = F.struct(order.alias("order"), "component", "id")
-            ends = (placed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
-                    .where("low.component < high.component OR low.component > high.component"))
             other = F.when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id"))
-            pairs = placed.join(ends, "key").withColumn("partner", other if seed else F.col("low.id"))
+            pairs = placed.join(ends, "key").withColumn("partner", F.col("low.id") if step == "smallest" else other)
             pairs = pairs.where("id != partner")
         pairs = pairs.select(*_in_order("id", "partner")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
+        if pairs.isEmpty():
+            continue
         found = verify(pairs).select("a", "b").checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
-            if last:
-                return components
-        elif last:
-            return components
-        else:
-            last = True
-        seed += 1
+    return components

@@ -75,7 +75,7 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [shingle_set(text) for text in batch.text]
         yield pd.DataFrame({"id": batch.doc_id, "sketch": [registers(f).tobytes() for f in found],
-                            "hashes": [f.tobytes() for f in found]})
+                            "hashes": [f.view(np.int64) for f in found]})
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -100,14 +100,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     candidates = buckets.join(needed, "key").select("key", "id").checkpoint()
     wanted = broadcast_if_small(candidates.select(F.col("id").alias("doc_id")).distinct().checkpoint())
     sets = documents.join(wanted, "doc_id", "left_semi").mapInPandas(
-        _sets, "id long, sketch binary, hashes binary").dropDuplicates(["id"]).checkpoint()
+        _sets, "id long, sketch binary, hashes array<long>").dropDuplicates(["id"]).checkpoint()
 
     def verify(pairs: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 alike = []
                 for one, two, x, y in zip(batch.sketch, batch.sketch_b, batch.hashes, batch.hashes_b, strict=True):
-                    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                     estimate = likely_similarity(np.frombuffer(one, np.uint16), np.frombuffer(two, np.uint16),
                                                  len(x), len(y))
                     # An estimate this far off has a chance below one in a million.
@@ -120,7 +119,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
         return (pairs.join(sets.withColumnRenamed("id", "a"), "a").join(other, "b")
                 .mapInPandas(compare, "a long, b long"))
 
-    components = linked_components(candidates, verify)
+    def elements(ids: DataFrame) -> DataFrame:
+        return sets.join(ids, "id", "left_semi").select("id", F.explode("hashes").alias("element"))
+
+    components = linked_components(candidates, verify, elements, similarity)
     rooted = classes.select("content", F.col("id").alias("root"))
     if components is not None:
         rooted = (rooted.join(components.withColumnRenamed("node", "root"), "root", "left")
