@@ -52,9 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "incremental":
         from filingmap.sources.logfiles import read_log_files
         from filingmap.streaming import rollup as incremental
-        landed = read_log_files(spark, args.landed)
-        fact = incremental.incremental_rollup(spark, args.landed, landed, tables.geo_blocks,
-                                              tables.geo_locations, args.fact, args.checkpoint,
+        fact = incremental.incremental_rollup(spark, args.landed, lambda: read_log_files(spark, args.landed),
+                                              tables.geo_blocks, tables.geo_locations, args.fact, args.checkpoint,
                                               landed_format="csv")
         print(json.dumps({"rows": fact.count()}))
     elif args.job == "land":

@@ -9,6 +9,8 @@ which Spark evaluates partially before the shuffle.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,37 +160,32 @@ def request_quantiles(counts: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[1].cast("long").alias("p95"), F.col("max_day").cast("long")))
 
 
-def forecast_daily_requests(counts: DataFrame, horizon: int = 14, history: int = 28) -> DataFrame:
+def forecast_daily_requests(counts: DataFrame, horizon: int = 14, half_life: int = 60) -> DataFrame:
     """Forecast each company's daily requests for ``horizon`` days after the last stored day.
 
-    Robust to news bursts: over the last ``history`` days (missing days
-    counting 0) it takes the median day (the level) and the median of each
-    weekday (the weekday profile), and forecasts their mean for each future
-    day. Only companies with requests in that window are forecast; the grid
-    of their days is bounded by companies x history. Returns (cik, date,
-    forecast, level, weekday_median).
+    Every company in ``counts`` gets a forecast from its whole history, in one
+    aggregation: the mean over all days (days without requests count 0), a
+    day's weight halving every ``half_life`` days, averaged with the same mean
+    over the forecast day's weekday. Rows that a repeated load appended twice
+    count once. Returns (cik, date, forecast, level, weekday_mean).
     """
-    daily = daily_company_totals(counts)
-    last_day = daily.agg(F.max("day")).first()[0]
-    if last_day is None:
+    daily = daily_company_totals(counts.distinct())
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    if last is None:
         return daily.select("cik", F.col("day").alias("date"), *[
-            F.lit(None).cast("double").alias(c) for c in ("forecast", "level", "weekday_median")]).limit(0)
-    last = F.lit(last_day)
-    first = F.date_sub(last, history - 1)
-    recent = daily.where(F.col("day") >= first)
-    grid = (recent.select("cik").distinct()
-            .select("cik", F.explode(F.sequence(first, last)).alias("day")))
-    filled = (grid.join(recent, ["cik", "day"], "left")
-              .select("cik", "day", F.coalesce("day_total", F.lit(0)).alias("day_total"),
-                      F.dayofweek("day").alias("dow")))
-    median = F.percentile_approx("day_total", 0.5, 10000).cast("double")
-    level = filled.groupBy("cik").agg(median.alias("level"))
-    profile = filled.groupBy("cik", "dow").agg(median.alias("weekday_median"))
-    days = level.select("cik", "level", F.explode(F.sequence(
-        F.date_add(last, 1), F.date_add(last, horizon))).alias("date"))
-    out = (days.withColumn("dow", F.dayofweek("date"))
-           .join(profile, ["cik", "dow"], "left")
-           .withColumn("weekday_median", F.coalesce("weekday_median", F.lit(0.0))))
-    return out.select("cik", "date",
-                      (0.5 * F.col("level") + 0.5 * F.col("weekday_median")).alias("forecast"),
-                      "level", "weekday_median")
+            F.lit(None).cast("double").alias(c) for c in ("forecast", "level", "weekday_mean")]).limit(0)
+    # Total weight of each weekday (1 is Sunday) over the calendar, of which there is one entry a day.
+    weights = [0.0] * 8
+    for age in range((last - first).days + 1):
+        weights[(last - timedelta(days=age)).isoweekday() % 7 + 1] += 0.5 ** (age / half_life)
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / half_life)
+    weighted = F.col("day_total") * weight
+    means = daily.groupBy("cik").agg(
+        (F.sum(weighted) / sum(weights)).alias("level"),
+        F.array(*[F.coalesce(F.sum(F.when(F.dayofweek("day") == d, weighted)), F.lit(0.0)) / (weights[d] or 1.0)
+                  for d in range(1, 8)]).alias("weekdays"))
+    days = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))
+    return (means.select("cik", "level", "weekdays", F.explode(days).alias("date"))
+            .withColumn("weekday_mean", F.get("weekdays", F.dayofweek("date") - 1))
+            .select("cik", "date", (0.5 * F.col("level") + 0.5 * F.col("weekday_mean")).alias("forecast"),
+                    "level", "weekday_mean"))

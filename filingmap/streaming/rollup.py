@@ -10,6 +10,8 @@ days with the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,14 @@ def recompute_days(spark: SparkSession, landed: DataFrame, files: list[str], blo
     store.replace_days(rollup.backfill_rollup(lines, blocks, locations), days=days)
 
 
-def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: DataFrame,
+def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: Callable[[], DataFrame],
                              blocks: DataFrame, locations: DataFrame, fact_path: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
                              available_now: bool = True, landed_format: str = "parquet"):
-    """Start the stream; ``landed`` is a batch view of the same landed files.
+    """Start the stream; ``landed`` reads the same landed files as a batch.
+
+    It is called again for every micro-batch, since a DataFrame keeps the list
+    of files it was made with and would miss those that land later.
 
     ``landed_format`` is "parquet" for landed line tables or "csv" for the
     gzip CSV day files.
@@ -42,7 +47,7 @@ def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: Data
         # One entry per file of the batch: bounded by maxFilesPerTrigger.
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
         if files:
-            recompute_days(spark, landed, files, blocks, locations, store)
+            recompute_days(spark, landed(), files, blocks, locations, store)
 
     source = (landed_csv_stream(spark, landed_path, max_files_per_trigger) if landed_format == "csv"
               else log_stream(spark, landed_path, max_files_per_trigger))
@@ -52,7 +57,7 @@ def start_incremental_rollup(spark: SparkSession, landed_path: str, landed: Data
     return writer.start()
 
 
-def incremental_rollup(spark: SparkSession, landed_path: str, landed: DataFrame, blocks: DataFrame,
+def incremental_rollup(spark: SparkSession, landed_path: str, landed: Callable[[], DataFrame], blocks: DataFrame,
                        locations: DataFrame, fact_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
                        landed_format: str = "parquet") -> DataFrame:

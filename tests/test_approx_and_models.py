@@ -85,17 +85,24 @@ def test_crawler_model_quality_on_later_months(spark):
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
-def test_forecast_beats_zero_on_held_out_days(spark):
+def test_forecast_beats_a_weekday_average_on_held_out_days(spark):
     counts = Tables(spark, os.path.join(data_root(), "sf0.01")).access_counts
     parsed = counts.withColumn("d", F.to_date("date"))
     cut = parsed.agg(F.max("d")).first()[0]
     train = parsed.where(F.col("d") <= F.date_sub(F.lit(cut), 14)).drop("d")
     actual = stored.daily_company_totals(parsed.where(F.col("d") > F.date_sub(F.lit(cut), 14)).drop("d"))
     fc = stored.forecast_daily_requests(train, horizon=14)
-    joined = fc.join(actual.withColumnRenamed("day", "date"), ["cik", "date"], "full_outer").fillna(0)
-    err = joined.agg(F.sum(F.abs(F.col("forecast") - F.col("day_total"))).alias("model"),
-                     F.sum(F.abs(F.col("day_total"))).alias("zero")).first()
-    assert err["model"] < err["zero"]
+    assert fc.count() == 14 * train.select("cik").distinct().count()
+    # Plain version: each company's mean over all days of the same weekday.
+    daily = stored.daily_company_totals(train.distinct())
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    weeks = ((last - first).days + 1) / 7
+    plain = (daily.groupBy("cik", F.dayofweek("day").alias("dow")).agg((F.sum("day_total") / weeks).alias("plain")))
+    joined = (fc.withColumn("dow", F.dayofweek("date")).join(plain, ["cik", "dow"], "left")
+              .join(actual.withColumnRenamed("day", "date"), ["cik", "date"], "left").fillna(0))
+    err = joined.agg(F.sum((F.col("forecast") - F.col("day_total")) ** 2).alias("model"),
+                     F.sum((F.col("plain") - F.col("day_total")) ** 2).alias("plain")).first()
+    assert err["model"] < err["plain"]
 
 
 def test_heavy_hitter_bounds_on_made_up_skew(spark):

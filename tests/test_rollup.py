@@ -1,6 +1,8 @@
 """The rollup on small made-up inputs: the worked example, edge rows, laws and reruns."""
 
 import datetime as dt
+
+import pytest
 import os
 
 from pyspark.sql import functions as F
@@ -125,3 +127,17 @@ def test_geolocate_reports_prefix_and_validity(spark):
            for r in geo.geolocate_addresses(addrs, b).collect()}
     assert got == {"10.1.2.0": (True, 28, 5), "10.1.3.0": (True, 16, 1),
                    "10.2.0.0": (True, None, None), "x.0": (False, None, None)}
+
+
+def test_day_store_clears_listed_days_and_survives_failed_writes(spark):
+    store = FactStore(spark, run_folder(spark, "day-store") + "/fact")
+    schema = "date date, cik string, count bigint, country_iso_code string, geoname_id bigint"
+    rows = [(dt.date(2016, 1, d), "9", d, "ZZ", 1) for d in (1, 2, 3)]
+    store.replace_days(spark.createDataFrame(rows, schema))
+    store.replace_days(spark.createDataFrame([(dt.date(2016, 1, 1), "9", 5, "ZZ", 1)], schema),
+                       days=[dt.date(2016, 1, 1), dt.date(2016, 1, 2), dt.date(2016, 1, 9)])
+    assert sorted(r["count"] for r in store.read().collect()) == [3, 5]
+    broken = spark.createDataFrame(rows[:1], schema).withColumn("count", F.raise_error(F.lit("lost")).cast("bigint"))
+    with pytest.raises(Exception, match="lost"):
+        store.replace_day(broken, "2016-01-01")
+    assert sorted(r["count"] for r in store.read().collect()) == [3, 5]

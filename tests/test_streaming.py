@@ -9,6 +9,7 @@ from filingmap.operators import rollup
 from filingmap.schemas import ACCESS_LOG
 from filingmap.session import run_folder
 from filingmap.sources.tables import Tables
+from filingmap.sources.fact_store import FactStore
 from filingmap.streaming import alerts, hourly, landing
 from filingmap.streaming import rollup as incremental
 from tests.conftest import canon_rows, data_root
@@ -45,13 +46,31 @@ def test_incremental_rollup_survives_restart_and_split_days(spark, split_log):
     args = dict(blocks=t.geo_blocks, locations=t.geo_locations, fact_path=f"{run}/fact",
                 checkpoint=f"{run}/ckpt", max_files_per_trigger=5)
     land(spark, w1, landed_dir)
-    incremental.incremental_rollup(spark, landed_dir, spark.read.schema(ACCESS_LOG).parquet(landed_dir), **args)
+    incremental.incremental_rollup(spark, landed_dir, lambda: spark.read.schema(ACCESS_LOG).parquet(landed_dir), **args)
     land(spark, w2, landed_dir)
-    got = incremental.incremental_rollup(spark, landed_dir, spark.read.schema(ACCESS_LOG).parquet(landed_dir), **args)
+    got = incremental.incremental_rollup(spark, landed_dir, lambda: spark.read.schema(ACCESS_LOG).parquet(landed_dir), **args)
     want = rollup.backfill_rollup(t.access_log, t.geo_blocks, t.geo_locations)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
 
 
+def test_files_that_land_while_the_stream_runs_are_counted(spark, split_log):
+    t, w1, w2 = split_log
+    run = run_folder(spark, "running-test")
+    landed_dir = f"{run}/landed"
+    land(spark, w1, landed_dir)
+    query = incremental.start_incremental_rollup(
+        spark, landed_dir, lambda: spark.read.schema(ACCESS_LOG).parquet(landed_dir), t.geo_blocks, t.geo_locations,
+        f"{run}/fact", f"{run}/ckpt", available_now=False)
+    try:
+        query.processAllAvailable()
+        land(spark, w2, landed_dir)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = rollup.backfill_rollup(t.access_log, t.geo_blocks, t.geo_locations)
+    assert canon_rows(FactStore(spark, f"{run}/fact").read().collect()) == canon_rows(want.collect())
+
+
 def test_typed_landing_reads_each_file_once(spark, split_log):
     t, w1, w2 = split_log
     run = run_folder(spark, "typed-test")
