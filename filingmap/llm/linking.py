@@ -21,12 +21,14 @@ def prefix_buckets(elements: DataFrame, similarity: float) -> DataFrame:
     all elements ordered from rare to frequent, two such sets must meet within
     the first quarter or so of each, so frequent elements seldom become keys.
     """
-    seen = elements.groupBy("element").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("id").orderBy("n", "element")
-    ranked = (elements.join(seen, "element").withColumn("rank", F.row_number().over(order))
-              .withColumn("size", F.count("*").over(Window.partitionBy("id"))))
-    within = F.col("rank") <= F.col("size") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1
-    return ranked.where(within & (F.col("n") > 1)).select(F.col("element").alias("key"), "id")
+    seen = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = elements.groupBy("id").agg(F.count("*").alias("size"))
+    # Elements of one set alone come first in the order; they need no rows, only to be counted.
+    common = elements.join(seen, "element").join(sizes, "id")
+    ranked = (common.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("n", "element")))
+              .withColumn("common", F.count("*").over(Window.partitionBy("id"))))
+    within = F.col("rank") <= F.col("common") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1
+    return ranked.where(within).select(F.col("element").alias("key"), "id")
 
 
 def linked_components(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
