@@ -8,18 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingmap.llm.components import connected_components
+from filingmap.operators.joins import broadcast_if_small
+
+# Members up to which the components left in a bucket are compared pair by pair; larger buckets are split first.
+FEW = 16
 
 
 def _in_order(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _pairs(keyed: DataFrame, *others: str) -> DataFrame:
+    """``id, partner`` rows for members of one bucket in different components, with other columns of both."""
+    partners = keyed.select("key", F.col("id").alias("partner"), F.col("component").alias("partner_component"),
+                            *[F.col(c).alias(f"partner_{c}") for c in others])
+    return (keyed.join(partners, "key").where("component < partner_component")
+            .select("id", "partner", *others, *[f"partner_{c}" for c in others]))
+
+
+def close_pairs(keyed: DataFrame, similarity: float) -> DataFrame:
+    """``id, partner`` rows of prefix buckets, without those whose overlap from the key on can't suffice."""
+    needed = similarity * (F.col("size") + F.col("partner_size"))
+    enough = F.least("rest", "partner_rest") * (1 + similarity) >= needed - 1e-6
+    return _pairs(keyed, "size", "rest").where(enough).select("id", "partner")
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The distinct ``key, id`` rows of all buckets with two ids or more, written once."""
+    shared = (buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+              .select("key").checkpoint())
+    return buckets.join(broadcast_if_small(shared), "key").select("key", "id").distinct().checkpoint()
+
+
 def prefix_buckets(elements: DataFrame, similarity: float) -> DataFrame:
-    """``key, id`` rows such that any two sets at least ``similarity`` alike share a key.
+    """``key, id, size, rest`` rows such that any two sets at least ``similarity`` alike share a key.
 
     ``elements`` holds a row ``id, element`` for each member of each set. With
     all elements ordered from rare to frequent, two such sets must meet within
     the first quarter or so of each, so frequent elements seldom become keys.
+    ``rest`` counts the set's shared elements from the key on: at the first
+    key that two sets share, neither can have more in common with the other.
     """
     seen = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
     sizes = elements.groupBy("id").agg(F.count("*").alias("size"))
@@ -28,25 +56,25 @@ def prefix_buckets(elements: DataFrame, similarity: float) -> DataFrame:
     ranked = (common.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("n", "element")))
               .withColumn("common", F.count("*").over(Window.partitionBy("id"))))
     within = F.col("rank") <= F.col("common") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1
-    return ranked.where(within).select(F.col("element").alias("key"), "id")
+    return ranked.where(within).select(F.col("element").alias("key"), "id", "size",
+                                      (F.col("common") - F.col("rank") + 1).alias("rest"))
 
 
-def linked_components(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                       elements: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame | None:
     """``node, component`` for all rows linked to a smaller one, or None if there is no link.
 
-    ``buckets`` holds ``key, id`` rows; ``verify`` gets distinct ``a, b`` pairs
+    ``members`` holds the ``key, id`` rows of shared buckets; ``verify`` gets distinct ``a, b`` pairs
     of ids and returns those that are truly linked; ``elements`` gives the
     ``id, element`` rows of the sets whose ids it gets.
 
     Two rounds compare each member of a bucket with one member of another
     component, which costs as many comparisons as there are members and leaves
-    few components in a bucket full of copies. Members still apart are put into
-    new, far smaller buckets by their rarest elements, and all pairs of
-    different components in these are compared, so no link is given up.
+    few components in a bucket full of copies. Then all pairs of different
+    components are compared in buckets of a few members. The members of larger
+    ones are first put into new, far smaller buckets by their rarest elements,
+    so no link is given up.
     """
-    shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = buckets.join(shared.select("key"), "key").select("key", "id").distinct().checkpoint()
     links = tested = components = None
     for step in ("smallest", "other", "rest"):
         placed = members.withColumn("component", F.col("id"))
@@ -54,14 +82,17 @@ def linked_components(buckets: DataFrame, verify: Callable[[DataFrame], DataFram
             placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
                       .withColumn("component", F.coalesce("component", "id")))
         member = F.struct("component", "id")
-        ends = (placed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+        ends = (placed.groupBy("key")
+                .agg(F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("members"))
                 .where("low.component < high.component"))
         if step == "rest":
-            apart = placed.join(ends.select("key"), "key").select("id", "component").distinct().checkpoint()
-            keyed = (prefix_buckets(elements(apart.select("id")), similarity).join(apart, "id")
-                     .select("key", "id", "component").checkpoint())
-            other = keyed.select("key", F.col("id").alias("partner"), F.col("component").alias("other"))
-            pairs = keyed.join(other, "key").where("component < other")
+            apart = placed.join(ends.select("key", "members"), "key").checkpoint()
+            few = apart.where(F.col("members") <= FEW).select("key", "id", "component")
+            pairs = _pairs(few)
+            crowd = apart.where(F.col("members") > FEW).select("id", "component").distinct().checkpoint()
+            if not crowd.isEmpty():
+                keyed = prefix_buckets(elements(crowd.select("id")), similarity).join(crowd, "id").checkpoint()
+                pairs = pairs.union(close_pairs(keyed, similarity))
         else:
             other = F.when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id"))
             pairs = placed.join(ends, "key").withColumn("partner", F.col("low.id") if step == "smallest" else other)

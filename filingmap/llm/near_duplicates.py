@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingmap.llm.linking import linked_components
+from filingmap.llm.linking import linked_components, shared_buckets
 from filingmap.llm.shingles import shingle_set
 from filingmap.operators.joins import broadcast_if_small
 
@@ -20,6 +20,10 @@ BANDS, ROWS = 24, 3
 REGISTERS = BANDS * ROWS
 # Registers hold minima on a logarithmic scale of this base, truncated to 16 bits.
 BASE, RATE, HIGHEST = 1.001, 20.0, 65535
+# Bits that outline a set, one for each remainder of its hashes.
+OUTLINE = 4096
+# Outlines and sketches of up to this many documents (70 MB) are sent to every executor; more are joined by a shuffle.
+MOST_OUTLINES = 100_000
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.random.default_rng(8).integers(0, 2**63, REGISTERS, dtype=np.uint64)
 
@@ -71,10 +75,29 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands"]).assign(doc_id=batch.doc_id.to_numpy())
 
 
+def outline(hashes: np.ndarray) -> bytes:
+    """Bits that are set for the remainders of a set's hashes."""
+    bits = np.zeros(OUTLINE, bool)
+    bits[(hashes % np.uint64(OUTLINE)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def largest_overlaps(outlines: pd.Series, others: pd.Series, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Upper bounds of how many elements each pair of sets has in common.
+
+    A bit that only one outline has stands for an element or more that only
+    this set has.
+    """
+    one, two = (np.frombuffer(b"".join(c), np.uint64).reshape(-1, OUTLINE // 64) for c in (outlines, others))
+    return np.minimum(sizes - np.bitwise_count(one & ~two).sum(axis=1, dtype=np.int64),
+                      other_sizes - np.bitwise_count(two & ~one).sum(axis=1, dtype=np.int64))
+
+
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [shingle_set(text) for text in batch.text]
-        yield pd.DataFrame({"id": batch.doc_id, "sketch": [registers(f).tobytes() for f in found],
+        yield pd.DataFrame({"id": batch.doc_id, "size": [len(f) for f in found], "outline": list(map(outline, found)),
+                            "sketch": [registers(f).tobytes() for f in found],
                             "hashes": [f.view(np.int64) for f in found]})
 
 
@@ -86,37 +109,47 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     five words are one shingle; empty and NULL texts link with nothing.
 
     Documents with equal sets are first reduced to one. Bands of registers find
-    the candidates, the likelihood estimate drops those far from similar, and
-    the full sets decide. Sets are built only for candidates.
+    the candidates, bounds on their overlap and the likelihood estimate drop
+    those that can't be similar, and the full sets decide. Sets are built only
+    for candidates.
     """
     documents = documents.select("doc_id", "text")
     sketched = documents.mapInPandas(
         _sketch, "doc_id long, n_shingles long, content binary, bands array<long>").checkpoint()
     classes = (sketched.where("content IS NOT NULL").groupBy("content")
                .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
-    buckets = classes.select("id", F.explode("bands").alias("key"))
-    needed = (buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-              .select("key"))
-    candidates = buckets.join(needed, "key").select("key", "id").checkpoint()
+    candidates = shared_buckets(classes.select("id", F.explode("bands").alias("key")))
     wanted = broadcast_if_small(candidates.select(F.col("id").alias("doc_id")).distinct().checkpoint())
     sets = documents.join(wanted, "doc_id", "left_semi").mapInPandas(
-        _sets, "id long, sketch binary, hashes array<long>").dropDuplicates(["id"]).checkpoint()
+        _sets, "id long, size long, outline binary, sketch binary, hashes array<long>").dropDuplicates(["id"]).checkpoint()
+
+    percent = round(100 * similarity)
+    outlined = broadcast_if_small(sets.select("id", "size", "outline", "sketch"), MOST_OUTLINES)
 
     def verify(pairs: DataFrame) -> DataFrame:
+        def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                size, other = batch["size"].to_numpy(), batch.size_b.to_numpy()
+                most = largest_overlaps(batch.outline, batch.outline_b, size, other)
+                batch = batch[100 * most >= percent * (size + other - most)]
+                likely = [likely_similarity(np.frombuffer(row.sketch, np.uint16), np.frombuffer(row.sketch_b, np.uint16),
+                                            row.size, row.size_b) for row in batch.itertuples(index=False)]
+                # An estimate this far off has a chance below one in a million.
+                yield batch.loc[np.array(likely, float) > similarity - 0.35, ["a", "b"]]
+
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                alike = []
-                for one, two, x, y in zip(batch.sketch, batch.sketch_b, batch.hashes, batch.hashes_b, strict=True):
-                    estimate = likely_similarity(np.frombuffer(one, np.uint16), np.frombuffer(two, np.uint16),
-                                                 len(x), len(y))
-                    # An estimate this far off has a chance below one in a million.
-                    both = len(np.intersect1d(x, y, assume_unique=True)) if estimate > similarity - 0.35 else 0
-                    alike.append(100 * both >= round(100 * similarity) * (len(x) + len(y) - both))
-                yield batch.loc[alike, ["a", "b"]]
-
-        other = sets.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"),
-                            F.col("hashes").alias("hashes_b"))
-        return (pairs.join(sets.withColumnRenamed("id", "a"), "a").join(other, "b")
+                both = np.array([len(np.intersect1d(x, y, assume_unique=True))
+                                 for x, y in zip(batch.hashes, batch.hashes_b, strict=True)], np.int64)
+                total = batch.hashes.map(len).to_numpy(np.int64) + batch.hashes_b.map(len).to_numpy(np.int64)
+                yield batch.loc[100 * both >= percent * (total - both), ["a", "b"]]
+
+        near = (pairs.join(outlined.withColumnRenamed("id", "a"), "a")
+                .join(outlined.toDF("b", "size_b", "outline_b", "sketch_b"), "b")
+                .where(F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent)
+                .mapInPandas(estimate, "a long, b long").checkpoint())
+        full = sets.select("id", "hashes")
+        return (near.join(full.toDF("a", "hashes"), "a").join(full.toDF("b", "hashes_b"), "b")
                 .mapInPandas(compare, "a long, b long"))
 
     def elements(ids: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from filingmap.llm import language, licenses, lines, mixing, near_duplicates, passages, tokens, toxicity
+from filingmap.llm import language, licenses, lines, linking, mixing, near_duplicates, passages, tokens, toxicity
+from filingmap.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int, n_lines string"
 WORDS = "river stone cloud amber night field song paper wheel light garden mirror salt copper".split()
@@ -118,3 +122,44 @@ def test_licenses_are_found_inside_texts(spark):
             (2, " ".join(prose(7, 100)), None, None, 0, ""), (3, None, None, None, 0, "")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r.doc_id, r.license) for r in found] == [(1, "MIT")]
+
+
+def test_crowd_of_related_documents_keeps_every_link(spark):
+    rng = np.random.default_rng(3)
+    start = [f"word{i}" for i in range(60)]
+    texts = {}
+    for i in range(120):  # made up: one text with 0 to 4 words replaced, so that most are related and few are linked
+        changed = list(start)
+        for place in rng.choice(60, rng.integers(0, 5), replace=False):
+            changed[place] = f"other{rng.integers(6)}"
+        texts[i] = " ".join(changed)
+    sets = {i: set(shingle_set(text).tolist()) for i, text in texts.items()}
+    smallest = {i: i for i in texts}
+    links = [(a, b) for a, b in combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert found == smallest
+
+
+def test_first_shared_elements_bound_the_overlap(spark):
+    rng = np.random.default_rng(5)
+    sets = {i: set(rng.choice(14, rng.integers(6, 13), replace=False).tolist()) for i in range(60)}
+    rows = spark.createDataFrame([(i, e) for i, found in sets.items() for e in found], "id long, element long")
+    keyed = linking.prefix_buckets(rows, 0.75).withColumn("component", F.col("id"))
+    pairs = {(r.a, r.b) for r in linking.close_pairs(keyed, 0.75).selectExpr(
+        "least(id, partner) a", "greatest(id, partner) b").collect()}
+    alike = {(a, b) for a, b in combinations(sets, 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert alike and alike <= pairs
+
+
+def test_outlines_never_understate_an_overlap():
+    rng = np.random.default_rng(4)
+    pool = rng.integers(0, 2**63, 9000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, size)) for size in (1, 5, 300, 4000, 20000)]
+    for x, y in combinations(sets, 2):
+        outlines = [pd.Series([near_duplicates.outline(s)]) for s in (x, y)]
+        most = near_duplicates.largest_overlaps(*outlines, np.array([len(x)]), np.array([len(y)]))
+        assert most[0] >= len(np.intersect1d(x, y))
