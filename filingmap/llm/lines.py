@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmap.llm.linking import linked_components
+from filingmap.llm.linking import linked_components, shared_buckets
 from filingmap.operators.joins import broadcast_if_small
 
 # Least hashes of a line's shingles that go into its signature. A band is two neighbours in their
@@ -26,17 +26,18 @@ def _hashed_runs(line: Column, pattern: str) -> Column:
                                         lambda gram: F.xxhash64(gram)))
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """``key, id`` rows: a line's bands, from its character shingles.
+def _bands(line: Column) -> Column:
+    """A line's band keys, from its character shingles.
 
     Shingles start wherever the character before is no Latin letter or digit:
     at each word, and at every character of scripts without spaces.
     """
     starts = rf"(?s)(?<![a-z0-9à-ÿ])(?=(.{{1,{SIGNATURE_WIDTH}}}))"
-    least = F.slice(F.sort_array(_hashed_runs(F.col("line"), starts)), 1, SIGNATURE)
-    pairs = F.zip_with(F.slice("least", 1, F.greatest(F.size("least") - 1, F.lit(1))),
-                       F.slice("least", 2, SIGNATURE), lambda one, next_one: F.xxhash64(one, next_one))
-    return lines.select("id", least.alias("least")).select("id", F.explode(pairs).alias("key"))
+    least = F.slice(F.sort_array(_hashed_runs(line, starts)), 1, SIGNATURE)
+    # Within the lambda of a one-element array the signature is computed once.
+    return F.flatten(F.transform(F.array(least), lambda found: F.zip_with(
+        F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1))), F.slice(found, 2, SIGNATURE),
+        lambda one, next_one: F.xxhash64(one, next_one))))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -51,28 +52,32 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     lines = (texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= SHORTEST)
              .withColumn("id", F.xxhash64("line")))
-    buckets = _buckets(lines).checkpoint()
-    shared = buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    candidates = buckets.join(shared.select("key"), "key").select("key", "id").distinct().checkpoint()
+    signed = lines.select("doc_id", "version", "number", "id", _bands(F.col("line")).alias("bands")).checkpoint()
+    candidates = shared_buckets(signed.select("id", F.explode("bands").alias("key")))
     wanted = broadcast_if_small(candidates.select("id").distinct().checkpoint())
-    compared = lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-
     runs = rf"(?s)(?=(.{{{WIDTH}}}))"
+    compared = (lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+                .withColumn("size", F.size(_hashed_runs(F.col("line"), runs))).checkpoint())
+    sizes = broadcast_if_small(compared.select("id", "size"))
 
     def elements(ids: DataFrame) -> DataFrame:
         sets = compared.join(ids, "id", "left_semi").select("id", _hashed_runs(F.col("line"), runs).alias("found"))
         return sets.select("id", F.explode("found").alias("element"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("x", "y"))
-        return (pairs.join(compared.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
+        # Sets whose sizes differ too much can't be similar; only the others need their lines.
+        near = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+                .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")))
+        # An exploded struct keeps the optimizer from computing the sets again for each use.
+        sets = F.struct(_hashed_runs(F.col("one"), runs).alias("x"), _hashed_runs(F.col("two"), runs).alias("y"))
+        both = F.size(F.array_intersect("sets.x", "sets.y"))
+        return (near.join(compared.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
                 .join(compared.select(F.col("id").alias("b"), F.col("line").alias("two")), "b")
-                .select("a", "b", _hashed_runs(F.col("one"), runs).alias("x"),
-                        _hashed_runs(F.col("two"), runs).alias("y"))
-                .where(both >= similarity * (F.size("x") + F.size("y") - both)))
+                .select("a", "b", "size_a", "size_b", F.explode(F.array(sets)).alias("sets"))
+                .where(both * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b"))))
 
     components = linked_components(candidates, verify, elements, similarity)
-    placed = lines.select("doc_id", "version", "number", "id")
+    placed = signed.drop("bands")
     if components is not None:
         placed = (placed.join(broadcast_if_small(components.withColumnRenamed("node", "id")), "id", "left")
                   .withColumn("id", F.coalesce("component", "id")).drop("component"))
