@@ -205,7 +205,8 @@ def replace_fact_days(spark: SparkSession, tables_dir: str, store_path: str | No
     same store.
     """
     t = Tables(spark, tables_dir)
-    new_rows = rollup.backfill_rollup(t.access_log, t.geo_blocks, t.geo_locations)
+    # Written once: both the list of days and the merged store read it.
+    new_rows = materialize(rollup.backfill_rollup(t.access_log, t.geo_blocks, t.geo_locations), "new-days")
     new_days = new_rows.select("date").distinct()
     # One row per calendar day the log covers: bounded by the days of the log.
     kept = _stored(t.access_counts).join(F.broadcast(new_days), "date", "left_anti")
