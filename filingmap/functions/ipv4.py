@@ -19,19 +19,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _octet(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
-def _long_from_octets(text: Column, pattern: str) -> Column:
-    """Unsigned 32-bit value of the four octets, NULL if any is above 255."""
-    octets = [_octet(text, pattern, i) for i in range(1, 5)]
-    in_range = F.greatest(*octets) <= 255
-    value = (octets[0].cast("long") * 16777216 + octets[1].cast("long") * 65536
-             + octets[2].cast("long") * 256 + octets[3].cast("long"))
-    return F.when(text.rlike(pattern) & in_range, value)
-
-
 def ipv4_to_long(address: str | Column) -> Column:
     """The address as an unsigned 32-bit number, NULL when not a valid IPv4 address.
 
@@ -74,8 +61,9 @@ def parse_network(network: str | Column) -> dict[str, Column]:
     written address already had its host bits clear.
     """
     net = _col(network)
-    addr = _long_from_octets(net, _NETWORK)
-    n = F.regexp_extract(net, _NETWORK, 5).try_cast("int")
+    parts = F.split(net, "/", 2)
+    addr = F.when(net.rlike(_NETWORK), ipv4_to_long(F.get(parts, F.lit(0))))
+    n = F.get(parts, F.lit(1)).try_cast("int")
     is_v4 = addr.isNotNull() & (n <= 32)
     host_bits = F.lit(32) - n
     first = _shl(_shr(addr, host_bits), host_bits)

@@ -23,16 +23,11 @@ BUCKET_BITS = 16  # flattening works inside /16 buckets of the address space
 
 def prepare_blocks(blocks: DataFrame) -> DataFrame:
     """Parse every block into a numeric range; family 4, 6 or NULL for unusable text."""
-    parsed = parse_network("network")
-    return blocks.select(
-        "network",
-        parsed["family"].alias("family"),
-        parsed["prefix_len"].alias("prefix_len"),
-        parsed["first_ip"].alias("first_ip"),
-        parsed["last_ip"].alias("last_ip"),
-        parsed["aligned"].alias("aligned"),
-        "geoname_id",
-    )
+    parsed = F.struct(*[column.alias(name) for name, column in parse_network("network").items()])
+    # An exploded struct keeps the optimizer from parsing the text again for each use of a column.
+    return (blocks.select("network", "geoname_id", F.explode(F.array(parsed)).alias("parsed"))
+            .select("network", "parsed.family", "parsed.prefix_len", "parsed.first_ip", "parsed.last_ip",
+                    "parsed.aligned", "geoname_id"))
 
 
 def ipv4_blocks(blocks: DataFrame) -> DataFrame:
