@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         for row in report_ops.report_json(one).select("record").collect():
             print(row[0])
     elif args.job == "search":
-        for row in reports.company_search(spark, args.tables, args.keyword).collect():
+        for row in reports.company_search(spark, args.tables, args.keyword).toLocalIterator():
             print(json.dumps({"cik": row["cik"], "name": row["name"]}))
     return 0
 

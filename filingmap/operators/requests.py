@@ -1,10 +1,9 @@
 """Answering the report and search requests users sent, as batches.
 
-Each batch joins the requests to pre-aggregated stored counts on the company
-key and keeps the rows inside each request's own date range, so thousands of
-reports are one shuffle instead of thousands of queries. Stored counts are
-first summed per (company, day, country) or (company, day, city), which
-shrinks what each request has to scan to a company's days.
+Each batch joins the requests to stored counts that are already summed per
+company, span of days and country or city, so thousands of reports are one
+shuffle instead of thousands of queries, and a report over a year reads a few
+sums instead of a year of days.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from filingmap.functions.dates import period_label, strict_date
 from filingmap.functions.text import strip_space, title_case
 from filingmap.operators import reports, search
+from filingmap.operators.joins import broadcast_if_small
 
 
 def parsed_reports(requests: DataFrame) -> DataFrame:
@@ -42,20 +42,38 @@ def validate_reports(requests: DataFrame, directory: DataFrame) -> DataFrame:
     return parsed.select("request_id", "cik", "start", "end", status.alias("status"))
 
 
-def _in_range(rows: DataFrame, reqs: DataFrame) -> DataFrame:
-    return (reqs.where(F.col("start") <= F.col("end")).join(rows, "cik")
-            .where(F.col("day").between(F.col("start"), F.col("end"))))
+def _totals(requests: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """(request_id, <key>, value): stored requests over the days of each answerable report.
 
-
-def _daily(counts: DataFrame, key: str) -> DataFrame:
-    return (counts.groupBy("cik", strict_date("date").alias("day"), key)
-            .agg(F.sum("count").alias("total")))
+    Spans of 2^level days start at multiples of their width. Every report's
+    days are split into at most two spans of each level, and counts are summed
+    over the same spans, so a company's reports never meet each of its days.
+    """
+    asked = answerable_reports(requests).where(F.col("start") <= F.col("end"))
+    day = F.unix_date(strict_date("date"))
+    first, last = counts.agg(F.min(day), F.max(day)).first()
+    days = 0 if first is None else last - first + 1
+    level = F.explode(F.sequence(F.lit(0), F.lit(max(days.bit_length() - 1, 0)))).alias("level")
+    width = F.pow(F.lit(2), F.col("level"))
+
+    low, high = F.ceil(F.col("from_day") / width), F.floor(F.col("to_day") / width)
+    ends = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
+    spans = (asked.select("request_id", "cik", F.greatest(F.unix_date("start"), F.lit(first)).alias("from_day"),
+                          (F.least(F.unix_date("end"), F.lit(last)) + 1).alias("to_day"), level)
+             .where(low < high).select("request_id", "cik", "level", F.explode(ends).alias("span"))
+             .where(F.col("span").isNotNull()))
+    stored = (counts.join(broadcast_if_small(asked.select("cik").distinct()), "cik", "left_semi")
+              .groupBy("cik", day.alias("day"), key).agg(F.sum("count").alias("total"))
+              .select("cik", "day", key, "total", level)
+              .groupBy("cik", "level", F.floor(F.col("day") / width).alias("span"), key)
+              .agg(F.sum("total").alias("total")))
+    return (spans.join(stored, ["cik", "level", "span"])
+            .groupBy("request_id", key).agg(F.sum("total").alias("value")))
 
 
 def answer_country_totals(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """(request_id, country, value) for every answerable report request."""
-    rows = _in_range(_daily(counts, "country_iso_code"), answerable_reports(requests))
-    return (rows.groupBy("request_id", "country_iso_code").agg(F.sum("total").alias("value"))
+    return (_totals(requests, counts, "country_iso_code")
             .select("request_id", F.col("country_iso_code").alias("country"),
                     F.col("value").cast("long")))
 
@@ -68,8 +86,7 @@ def answer_top_cities(requests: DataFrame, counts: DataFrame, coordinates: DataF
     before the shuffle (a window group limit), so no request ships more than
     k cities per task.
     """
-    rows = _in_range(_daily(counts, "geoname_id"), answerable_reports(requests))
-    totals = rows.groupBy("request_id", "geoname_id").agg(F.sum("total").alias("value"))
+    totals = _totals(requests, counts, "geoname_id")
     rank = F.row_number().over(Window.partitionBy("request_id")
                                .orderBy(F.desc("value"), F.asc("geoname_id")))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= k)

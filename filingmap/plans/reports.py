@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingmap.functions.dates import strict_date
 from filingmap.operators import reports, requests
 from filingmap.plans.oracle_sql import REPORT_PARAMS
+from filingmap.session import materialize, run_folder
 from filingmap.sources.tables import Tables
 
 
@@ -148,12 +149,18 @@ WHERE name LIKE '%' || replace(upper(k.keyword), '\', '\\') || '%' ESCAPE '\'"""
 
 
 def company_report(spark: SparkSession, tables_dir: str, cik: str | None = None,
-                   start: str | None = None, end: str | None = None) -> DataFrame:
-    """The report form's answer in one row: name, period, country totals and top cities."""
+                   start: str | None = None, end: str | None = None,
+                   record_path: str | None = None) -> DataFrame:
+    """The report form's answer in one row: name, period, country totals and top cities.
+
+    The row is also stored as the JSON record that the map page reads.
+    """
     t = Tables(spark, tables_dir)
     counts = t.access_counts
-    return reports.company_report(counts, t.cik_company, t.city_coordinates,
-                                  *_params(counts, cik, start, end))
+    report = materialize(reports.company_report(counts, t.cik_company, t.city_coordinates,
+                                                *_params(counts, cik, start, end)), "report")
+    reports.report_json(report).select("record").write.text(record_path or run_folder(spark, "report-record"))
+    return report
 
 
 def city_map_totals(spark: SparkSession, tables_dir: str, start: str | None = None,
@@ -237,10 +244,15 @@ def report_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    t.city_coordinates)
 
 
-def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each report request's usable dates and key, with the reason when it cannot be answered."""
+def validate_report_requests(spark: SparkSession, tables_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Each report request's usable dates and key, with the reason when it cannot be answered.
+
+    Requests that cannot be answered are also stored as a table of their own.
+    """
     t = Tables(spark, tables_dir)
-    return requests.validate_reports(t.report_requests, t.cik_company)
+    checked = materialize(requests.validate_reports(t.report_requests, t.cik_company), "checked-requests")
+    checked.where(F.col("status") != "ok").write.parquet(rejected_path or run_folder(spark, "rejected-requests"))
+    return checked
 
 
 VALIDATE_REPORT_REQUESTS_SQL = r"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,6 +318,8 @@ def export_fact_to_database(spark: SparkSession, tables_dir: str, url: str | Non
     url = url or spark.conf.get("filingmap.jdbc.url", None)
     if url:
         jdbc.append_fact(rows, url, spark.conf.get("filingmap.jdbc.table", table), properties or {})
+    else:
+        logging.getLogger(__name__).warning("filingmap.jdbc.url is not set: the rows were not sent to a database")
     return rows
 
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from filingmap.schemas import FACT_COLUMNS
 
 
+# Databases without a date type, as their JDBC addresses name them.
+WITHOUT_DATES = ("sqlite",)
+
+
 def append_fact(fact: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Append fact rows to ``table``; the date is sent as ISO text for databases without dates."""
-    rows = fact.select(*FACT_COLUMNS).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    """Append fact rows to ``table``; databases without a date type get ISO text."""
+    rows = fact.select(*FACT_COLUMNS)
+    if url.removeprefix("jdbc:").split(":")[0] in WITHOUT_DATES:
+        rows = rows.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
     rows.write.jdbc(url, table, mode="append", properties=properties)
 
 

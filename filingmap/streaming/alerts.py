@@ -72,13 +72,10 @@ def run_spike_alerts(spark: SparkSession, source: str, partials_path: str, alert
                  .where(F.col("day").between(F.lit(lo), F.lit(hi)))
                  .groupBy("day", "cik_norm").agg(F.sum("lines").alias("lines")))
         fresh = spike_alerts(daily, min_lines).where(F.col("day").isin(affected))
-        markers = spark.createDataFrame([(d, None, None, None) for d in affected], ALERTS)
-        alerts.replace_days(fresh.unionByName(markers))
+        alerts.replace_days(fresh, affected)
 
     query = (log_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_available(query)
-    return alerts.read().where(F.col("cik_norm").isNotNull())
-
-
+    return alerts.read()

@@ -4,9 +4,10 @@ The stream joins each line to a static address directory: one row per /24
 network start address that some block places in a city, built once from the
 flattened blocks and stored as a table (at most 2^24 rows, whatever the log
 size). Masked addresses always end in '.0', so the lookup is a single
-equi-join on the address's leading 24 bits. Counts are a streaming
-aggregation in complete mode; late lines, even a day late, simply add to
-their own hour.
+equi-join on the address's leading 24 bits. Each micro-batch is counted per
+hour and network before the lookup, and its counts are stored under its own
+batch id (a replayed batch overwrites its own part); the table is their sum.
+Late lines, even a day late, simply add to their own hour.
 """
 
 from __future__ import annotations
@@ -45,17 +46,19 @@ def event_hour(lines: DataFrame) -> F.Column:
     return F.date_trunc("hour", F.when(ok, stamp))
 
 
-def placed_lines(lines: DataFrame, directory: DataFrame, locations: DataFrame) -> DataFrame:
-    """(hour, country_iso_code) per line that the rollup would place in a known city."""
+def country_counts(lines: DataFrame, directory: DataFrame, locations: DataFrame) -> DataFrame:
+    """(hour, country_iso_code, lines) over the lines that the rollup would place in a known city."""
     ip_long = ipv4_to_long(mask_ip("ip"))
     keyed = (lines.select(event_hour(lines).alias("hour"),
                           F.shiftright(ip_long, 8).alias("net24"),
                           repair_cik("cik", "accession").alias("cik_norm"))
              .where(F.col("hour").isNotNull() & F.col("net24").isNotNull()
-                    & F.col("cik_norm").isNotNull()))
+                    & F.col("cik_norm").isNotNull())
+             .groupBy("hour", "net24").agg(F.count(F.lit(1)).alias("lines")))
     return (keyed.join(directory, "net24")
             .join(geo.location_countries(locations), "geoname_id")
-            .select(F.col("hour").cast("timestamp_ntz").alias("hour"), "country_iso_code"))
+            .groupBy(F.col("hour").cast("timestamp_ntz").alias("hour"), "country_iso_code")
+            .agg(F.sum("lines").alias("lines")))
 
 
 def hourly_country_counts(spark: SparkSession, source: str, blocks: DataFrame,
@@ -64,14 +67,13 @@ def hourly_country_counts(spark: SparkSession, source: str, blocks: DataFrame,
     """Run the stream over all available files and return (hour, country_iso_code, lines)."""
     address_directory(blocks).write.mode("overwrite").parquet(directory_path)
     directory = spark.read.parquet(directory_path)
-    counts = (placed_lines(log_stream(spark, source, max_files_per_trigger), directory, locations)
-              .groupBy("hour", "country_iso_code").agg(F.count(F.lit(1)).alias("lines")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole (hour x country) table: bounded by hours x countries.
-        batch.write.mode("overwrite").parquet(out_path)
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        (country_counts(batch, directory, locations)
+         .write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}"))
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(count_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
-    return spark.read.parquet(out_path).select("hour", "country_iso_code", "lines")
+    return (spark.read.parquet(out_path).groupBy("hour", "country_iso_code")
+            .agg(F.sum("lines").alias("lines")))

@@ -1,6 +1,7 @@
 """Keyword matching against a brute force, and report shapes on made-up rows."""
 
 
+import datetime as dt
 import json
 import os
 import re
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filingmap.operators import reports, requests, search
 from filingmap.plans import reports as jobs
+from filingmap.session import run_folder
 from tests.conftest import data_root
 
 
@@ -116,6 +118,34 @@ def test_validation_statuses(spark):
     assert got == {1: "unknown_cik", 2: "bad_date", 3: "reversed", 4: "ok", 5: "bad_date"}
 
 
+def test_rejected_requests_and_report_records_are_stored(spark):
+    folder, run = os.path.join(data_root(), "sf0.001"), run_folder(spark, "stored-test")
+    checked = jobs.validate_report_requests(spark, folder, f"{run}/rejected").collect()
+    rejected = spark.read.parquet(f"{run}/rejected").collect()
+    assert sorted(r["request_id"] for r in rejected) == sorted(r["request_id"] for r in checked if r["status"] != "ok")
+    assert rejected
+    report = jobs.company_report(spark, folder, record_path=f"{run}/record")
+    assert spark.read.text(f"{run}/record").first()[0] == reports.report_json(report).first()["record"]
+
+
+def test_every_date_range_of_a_busy_company_is_answered(spark):
+    # Made-up counts of 37 days, some of them missing, and a report for every range of days.
+    days = [dt.date(2016, 1, 20) + dt.timedelta(days=i) for i in range(37)]
+    rows = [(i % 4, "7", i + 1, str(d), ("AA", "BB", None)[i % 3]) for i, d in enumerate(days) if i % 5]
+    rows += [rows[0], (1, "8", 1000, "2016-02-01", "AA")]
+    ranges = [(a, b) for i, a in enumerate(days) for b in days[i:]]
+    ranges += [(dt.date(2001, 1, 1), dt.date(2031, 1, 1)), (dt.date(2017, 1, 1), dt.date(2018, 1, 1)), (days[3], days[1])]
+    asked = spark.createDataFrame([(i, "report", "7", str(a), str(b)) for i, (a, b) in enumerate(ranges)],
+                                  "request_id bigint, kind string, cik string, start_date string, end_date string"
+                                  ).withColumn("requested_at", F.current_timestamp().cast("timestamp_ntz"))
+    want = {}
+    for i, (a, b) in enumerate(ranges):
+        for _, cik, count, day, country in rows:
+            if cik == "7" and str(a) <= day <= str(b):
+                want[i, country] = want.get((i, country), 0) + count
+    got = requests.answer_country_totals(asked, counts_df(spark, rows)).collect()
+    assert {(r["request_id"], r["country"]): r["value"] for r in got} == want and len(got) == len(want)
+    assert requests.answer_country_totals(asked, counts_df(spark, rows).limit(0)).count() == 0
 
 
 def test_sql_statement_equals_dataframe_plan(spark):

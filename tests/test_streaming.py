@@ -105,6 +105,5 @@ def test_hourly_counts_across_restart(spark, split_log):
     hourly.hourly_country_counts(spark, f"{run}/landed", **args)
     land(spark, w2, f"{run}/landed")
     got = hourly.hourly_country_counts(spark, f"{run}/landed", **args)
-    once = hourly.placed_lines(t.access_log, hourly.address_directory(t.geo_blocks), t.geo_locations)
-    want = once.groupBy("hour", "country_iso_code").agg(F.count(F.lit(1)).alias("lines"))
+    want = hourly.country_counts(t.access_log, hourly.address_directory(t.geo_blocks), t.geo_locations)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
