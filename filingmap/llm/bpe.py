@@ -19,8 +19,8 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Pieces of text, words and pairs of tokens that a worker remembers, about 100 MB together.
+REMEMBERED_PIECES, REMEMBERED_WORDS, REMEMBERED_PAIRS = 250_000, 100_000, 250_000
 
 
 class PrefixBpe:
@@ -66,7 +66,7 @@ class PrefixBpe:
         # When a token comes into being while merging: single characters are there from the start.
         self.made_at = {joined: rank for rank, (_, _, joined) in enumerate(ids)}
         self.edge = lru_cache(maxsize=None)(self._edge)
-        self.compatible = lru_cache(maxsize=1_000_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=REMEMBERED_PAIRS)(self._compatible)
         self.matcher = ahocorasick.Automaton()
         for token, i in vocab.items():
             whole = i not in self.parts or self.compatible(*self.parts[i], joined=True)
@@ -125,7 +125,7 @@ class PrefixBpe:
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         """Token ids of what stands between two spaces or line ends; frequent pieces are remembered."""
-        if len(self.encoded) >= REMEMBERED_WORDS:
+        if len(self.encoded) >= REMEMBERED_PIECES:
             self.encoded.clear()
         if self.pattern and piece.isascii() and piece.isprintable():
             words = self.pattern.findall(piece.lower())  # what split() gives, sooner

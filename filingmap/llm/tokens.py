@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from filingmap.llm.bpe import PrefixBpe
 
+# Tokens a worker holds before it hands them on, so that memory doesn't grow with the texts in a batch.
+PORTION = 500_000
+
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> PrefixBpe:
@@ -26,7 +29,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     NULL texts count as empty. The file is read on Spark's driver and its
     content, a few megabytes, is sent to the executors.
     """
-    return _with_encoder(documents, tokenizer_file, lambda ids, decoded: (ids, decoded),
+    return _with_encoder(documents, tokenizer_file, lambda ids, decoded: (np.array(ids, np.int32), decoded),
                          "ids array<int>, decoded string")
 
 
@@ -51,10 +54,14 @@ def _with_encoder(documents: DataFrame, tokenizer_file: str, result, schema: str
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            rows = []
-            for text in batch.text:
+            rows, start, held = [], 0, 0
+            for end, text in enumerate(batch.text, 1):
                 ids = encoder.encode(text)
                 rows.append(result(ids, encoder.decode(ids)))
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
+                held += len(ids)
+                if held >= PORTION or end == len(batch):
+                    documents_here = batch[["doc_id"]].iloc[start:end].reset_index(drop=True)
+                    yield pd.concat([documents_here, pd.DataFrame(rows, columns=names)], axis=1)
+                    rows, start, held = [], end, 0
 
     return documents.select("doc_id", F.col("text")).mapInPandas(encode, f"doc_id long, {schema}")
