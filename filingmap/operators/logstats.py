@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingmap.functions.dates import strict_date
+from filingmap.functions.dates import month_start, strict_date
 from filingmap.functions.ipv4 import is_valid_ipv4
 from filingmap.functions.normalise import (accession_filer, file_day, mask_ip, repair_cik,
                                            truncated_cik)
@@ -87,6 +87,17 @@ def distinct_addresses_per_company_day(lines: DataFrame) -> DataFrame:
             .agg(F.countDistinct("ip_net").alias("addresses"), F.count(F.lit(1)).alias("lines")))
 
 
+def returning_visitors_by_company(lines: DataFrame) -> DataFrame:
+    """Per month and company: valid addresses, those new to the company, and those that came before."""
+    months = (keyed(lines).where(is_valid_ipv4("ip_net") & (F.col("cik_norm") != ""))
+              .groupBy("cik_norm", "ip_net").agg(F.collect_set(month_start("day")).alias("months")))
+    visits = months.select("cik_norm", F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    new = F.count(F.when(F.col("month") == F.col("first"), 1))
+    return (visits.groupBy("month", "cik_norm")
+            .agg(F.count(F.lit(1)).alias("addresses"), new.alias("new_addresses"))
+            .withColumn("returning_addresses", F.col("addresses") - F.col("new_addresses")))
+
+
 def bulk_downloaders(lines: DataFrame, min_companies: int = 50) -> DataFrame:
     return (keyed(lines, "crawler").groupBy("day", "ip_net")
             .agg(F.countDistinct("cik_norm").alias("companies"), F.count(F.lit(1)).alias("lines"),

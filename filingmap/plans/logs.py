@@ -85,6 +85,11 @@ SELECT day, cik_norm, CAST(count(DISTINCT ip_net) AS BIGINT) AS addresses, CAST(
 FROM norm WHERE ip_net IS NOT NULL AND cik_norm IS NOT NULL GROUP BY 1, 2"""
 
 
+def returning_visitors_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many addresses are new to each company in a month, and how many come back."""
+    return logstats.returning_visitors_by_company(Tables(spark, tables_dir).access_log)
+
+
 def bulk_downloaders(spark: SparkSession, tables_dir: str, min_companies: int = 50) -> DataFrame:
     """Masked addresses that requested many different companies in a day."""
     return logstats.bulk_downloaders(_log(spark, tables_dir), min_companies)

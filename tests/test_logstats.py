@@ -58,3 +58,12 @@ def test_bulk_downloaders_and_unknown_companies(spark, lines):
     assert canon_rows(logstats.bulk_downloaders(lines, 2).collect()) == [(DAY, "1.2.3.0", 2, 3, 1)]
     directory = spark.createDataFrame([("7", "ACME"), ("8", "ABLE")], "cik string, name string")
     assert canon_rows(logstats.unknown_company_requests(lines, directory).collect()) == [("9", 1, NEXT, NEXT)]
+
+
+def test_returning_visitors(spark):
+    # Made-up visits: one address in three months with a gap, one repeated, one junk address.
+    visits = [("1.2.3.abc", 1), ("1.2.3.abc", 1), ("1.2.3.abc", 4), ("5.6.7.abc", 4), ("1.2.3.abc", 5), ("-", 5)]
+    rows = [line(f"log2016{month:02d}03.csv.gz", ip=ip, cik="7.0") for ip, month in visits]
+    got = logstats.returning_visitors_by_company(spark.createDataFrame(rows, ACCESS_LOG)).collect()
+    assert canon_rows(got) == [(date(2016, 1, 1), "7", 1, 1, 0), (date(2016, 4, 1), "7", 2, 1, 1),
+                               (date(2016, 5, 1), "7", 1, 0, 1)]
