@@ -54,6 +54,18 @@ class ResidualCodes:
         return np.sqrt(total)
 
 
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` after linking the nodes ``a[k]`` and ``b[k]``; each node's entry is the smallest of its group.
+
+    Only roots are hung below others, so all that joined a group earlier moves with it.
+    """
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _unit(column: pd.Series) -> np.ndarray:
     values = matrix(column)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
@@ -140,12 +152,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataF
             # Where the held vector does not look into the other's list, the link is counted for both here.
             alone = np.fromiter((homes[a] not in looks_back[b] for a, b in zip(i, j, strict=True)), bool, len(i))
             np.add.at(links, to[j[alone]], seeking.n.to_numpy()[i[alone]])
-            while (root[by[i]] != root[to[j]]).any():
-                low = np.minimum(root[by[i]], root[to[j]])
-                np.minimum.at(root, by[i], low)
-                np.minimum.at(root, to[j], low)
-                np.minimum.at(root, root[by[i]], low)
-                np.minimum.at(root, root[to[j]], low)
+            root = joined(root, by[i], to[j])
         used = (links > 0) | (root != np.arange(len(ids)))
         return pd.DataFrame({"vec_id": ids[used], "n_links": links[used], "root": ids[root[used]]})
 

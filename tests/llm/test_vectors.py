@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingmap.llm.components import connected_components
-from filingmap.llm.embedding_duplicates import near_duplicate_vectors
+from filingmap.llm.embedding_duplicates import joined, near_duplicate_vectors
 from filingmap.llm.metric_tree import largest_products
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -34,6 +34,33 @@ def test_links_match_all_pairs(vectors):
     assert found == {i: (0, i) for i in range(900, 905)}
 
 
+def test_links_that_arrive_in_turn_join_whole_groups():
+    root = np.arange(7)
+    for a, b in (([1, 2], [2, 6]), ([2, 3, 6], [3, 0, 4])):
+        root = joined(root, np.array(a), np.array(b))
+    assert root.tolist() == [0, 0, 0, 0, 0, 5, 0]
+
+
+def test_long_chains_stay_whole(spark):
+    rng = np.random.default_rng(8)
+    chains = rng.normal(size=(40, 1, 16))
+    for _ in range(29):  # each step turns by 15 degrees, so that mostly neighbours are linked
+        last = chains[:, -1] / np.linalg.norm(chains[:, -1], axis=1, keepdims=True)
+        aside = rng.normal(size=last.shape)
+        aside -= (aside * last).sum(1, keepdims=True) * last
+        aside *= np.tan(np.pi / 12) / np.linalg.norm(aside, axis=1, keepdims=True)
+        chains = np.concatenate([chains, (last + aside)[:, None]], axis=1)
+    points = rng.permutation(chains.reshape(-1, 16)).astype(np.float32)
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
+    found = {r.vec_id: r.component_id for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    root = np.arange(len(points))
+    for _ in range(60):
+        root = np.where(linked, root, len(root)).min(1)
+    assert [found[i] for i in range(len(points))] == root.tolist()
+
+
 def test_search_is_exact(vectors):
     points, table = vectors
     scaled = np.floor(64 * points)
