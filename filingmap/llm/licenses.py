@@ -9,42 +9,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from filingmap.llm.notices import NOTICES
 from filingmap.llm.shingles import shingle_hashes
 
-# Usual short notices of common licenses, by SPDX-like name.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
-                   "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL", "licensed under the GNU General Public License"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted"),
-    ("CC-BY", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC0-1.0", "has waived all copyright and related or neighboring rights"),
-]
 WORD = re.compile(r"[a-z0-9]+")
 WIDTH = 5
-# A window holds at most twice a notice's words, so one that contains 0.75 of a notice is at least
-# 0.27 similar to it. A band is one minimum; the chance that none of 48 agrees is 3 in ten million.
+# A window holds at most twice a notice's words, so one that contains 0.75 of a notice of five shingles
+# or more is at least 0.27 similar to it. A band is one minimum; the chance that none of 48 agrees is 3 in ten million.
 BANDS = 48
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _shingled(text: str) -> np.ndarray:
-    return shingle_hashes([word.encode() for word in WORD.findall(text.lower())], WIDTH)
+def _words(text: str) -> list[bytes]:
+    return [word.encode() for word in WORD.findall(text.lower())]
 
 
 def _minima(hashes: np.ndarray) -> np.ndarray:
@@ -52,35 +29,53 @@ def _minima(hashes: np.ndarray) -> np.ndarray:
 
 
 class NoticeFinder:
-    """Finds notices, given as (license, text) pairs of at least five words, in whole texts."""
+    """Finds notices, given as (license, text) pairs, in whole texts.
+
+    A notice of fewer than five words is one shingle of its own width.
+    """
 
     def __init__(self, notices: list[tuple[str, str]], containment: float = 0.75):
         self.containment = containment
         self.notices = []
         for name, text in notices:
-            if len(WORD.findall(text.lower())) < WIDTH:
-                raise ValueError(f"a notice needs at least {WIDTH} words: {text!r}")
-            hashes = np.unique(_shingled(text))
-            self.notices.append((name, hashes, len(_shingled(text)), _minima(hashes)))
-        self.known = np.unique(np.concatenate([n[1] for n in self.notices])) if notices else np.empty(0, np.uint64)
+            words = _words(text)
+            if not words:
+                raise ValueError(f"a notice needs at least one word: {text!r}")
+            width = min(len(words), WIDTH)
+            shingles = shingle_hashes(words, width)
+            self.notices.append((name, np.unique(shingles), len(shingles), width, _minima(shingles)))
+        self.widths = sorted({notice[3] for notice in self.notices})
+        self.sizes = np.array([len(notice[1]) for notice in self.notices])
+        # Every shingle of every notice: its place among the known ones, and the notice.
+        self.owners = np.repeat(np.arange(len(self.notices)), self.sizes)
+        shingles = [notice[1] for notice in self.notices] or [np.empty(0, np.uint64)]
+        self.known, self.places = np.unique(np.concatenate(shingles), return_inverse=True)
+
+    def _possible(self, hashes: dict[int, np.ndarray]) -> np.ndarray:
+        """Notices of which a text holds enough shingles, wherever they stand."""
+        seen = np.zeros(len(self.known), bool)
+        for found in hashes.values():
+            at = np.searchsorted(self.known, found).clip(max=len(self.known) - 1)
+            seen[at[self.known[at] == found]] = True
+        if not seen.any():
+            return np.empty(0, np.int64)
+        counts = np.bincount(self.owners[seen[self.places]], minlength=len(self.notices))
+        return np.flatnonzero(counts / self.sizes >= self.containment)
 
     def find(self, text: str | None) -> dict[str, tuple[float, int]]:
         """Best containment and first word of the place it was found at, by license."""
-        hashes = _shingled(text or "")
-        # Minima can only agree in windows that hold a shingle of some notice.
-        marked = np.flatnonzero(np.isin(hashes, self.known))
+        words = _words(text or "")
+        by_width = {width: shingle_hashes(words, width) for width in self.widths}
         found: dict[str, tuple[float, int]] = {}
-        windows: dict[tuple[int, int], np.ndarray] = {}
-        for name, notice, length, minima in self.notices if len(marked) else ():
-            step = length + WIDTH - 1
+        for number in self._possible(by_width):
+            name, notice, length, width, minima = self.notices[number]
+            hashes = by_width[width]
+            marked = np.flatnonzero(np.isin(hashes, notice))
+            step = length + width - 1
             # Windows of twice the step that overlap by half, so one holds each notice whole.
             for start in np.unique(np.concatenate([marked // step, marked // step - 1]).clip(0)) * step:
-                window = hashes[start:start + 2 * step - WIDTH + 1]
-                if not len(window):
-                    continue
-                if (start, step) not in windows:
-                    windows[start, step] = _minima(window)
-                if (windows[start, step] == minima).any():
+                window = hashes[start:start + 2 * step - width + 1]
+                if length < WIDTH or (_minima(window) == minima).any():
                     share = float(np.isin(notice, window).mean())
                     if share >= self.containment and share > found.get(name, (0, 0))[0]:
                         found[name] = share, int(start + np.flatnonzero(np.isin(window, notice))[0])
@@ -91,7 +86,8 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
     """``doc_id, license, containment, first_word`` for every license found in every document.
 
     A notice is found where one place of the text holds at least three quarters
-    of its five-word shingles; case and punctuation don't count. Texts that are
+    of its five-word shingles, and a shorter notice where all its words follow
+    one another; case and punctuation don't count. Texts that are
     NULL, empty or free of notices give no row; repeated rows repeat theirs.
     """
     finder = documents.sparkSession.sparkContext.broadcast(NoticeFinder(NOTICES if notices is None else notices))

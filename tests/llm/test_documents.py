@@ -124,6 +124,25 @@ def test_licenses_are_found_inside_texts(spark):
     assert [(r.doc_id, r.license) for r in found] == [(1, "MIT")]
 
 
+def test_usual_wordings_of_common_licenses_are_told_apart():
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    mixed_up = {text: list(finder.find(text)) for name, text in licenses.NOTICES if list(finder.find(text)) != [name]}
+    assert mixed_up == {}
+    said = {  # made-up sentences
+        "This tool is licensed under the MIT License.": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+        "Licensed under the Apache License 2.0": "Apache-2.0", "It is BSD licensed.": "BSD",
+        "All parts are licensed under the GNU Lesser General Public License, version 2.1.": "LGPL",
+        "You may share it under the terms of the GNU Affero General Public License v3.": "AGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1": "LGPL",
+        "Offered under the Eclipse Public License 2.0.": "EPL", "We release it under the zlib license": "Zlib",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Text is available under the Creative Commons Attribution-ShareAlike License": "CC-BY-SA",
+        "Photo: someone, CC BY-NC-ND 3.0, https://creativecommons.org/licenses/by-nc-nd/3.0/": "CC-BY-NC-ND"}
+    assert {text: list(finder.find(text)) for text in said} == {text: [name] for text, name in said.items()}
+    assert finder.find("They met at MIT under the old license of the town, and BSD was there.") == {}
+
+
 def test_crowd_of_related_documents_keeps_every_link(spark):
     rng = np.random.default_rng(3)
     start = [f"word{i}" for i in range(60)]
