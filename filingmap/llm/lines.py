@@ -16,6 +16,8 @@ from filingmap.operators.joins import broadcast_if_small
 SIGNATURE = 8
 # Characters in a shingle, for signatures and for the exact comparison.
 SIGNATURE_WIDTH, WIDTH = 12, 8
+# Words and characters from which a line is signed by its words, and up to which by every character.
+FEW_WORDS, SHORT = (6, 10), (40, 60)
 # Shorter lines, such as brackets, bullets and single words, are always kept.
 SHORTEST = 20
 
@@ -26,18 +28,33 @@ def _hashed_runs(line: Column, pattern: str) -> Column:
                                         lambda gram: F.xxhash64(gram)))
 
 
-def _bands(line: Column) -> Column:
-    """A line's band keys, from its character shingles.
+def _neighbours(hashes: Column) -> Column:
+    """Band keys from the least hashes. Use it within a lambda, which computes the hashes once."""
+    return F.transform(F.array(F.slice(F.sort_array(hashes), 1, SIGNATURE)), lambda found: F.zip_with(
+        F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1))), F.slice(found, 2, SIGNATURE),
+        lambda one, next_one: F.xxhash64(one, next_one)))
+
+
+def band_keys(line: Column) -> Column:
+    """Keys of which two similar lines share one, from their character shingles.
 
-    Shingles start wherever the character before is no Latin letter or digit:
-    at each word, and at every character of scripts without spaces.
+    In most lines, shingles start wherever the character before is no Latin
+    letter or digit: at each word, and at every character of scripts without
+    spaces. Short lines and those of few words have too few of these, or lose
+    too many by one change, and take the shingles at every character. Lines in
+    between get both kinds of keys, so similar lines always have one in common.
     """
     starts = rf"(?s)(?<![a-z0-9à-ÿ])(?=(.{{1,{SIGNATURE_WIDTH}}}))"
-    least = F.slice(F.sort_array(_hashed_runs(line, starts)), 1, SIGNATURE)
-    # Within the lambda of a one-element array the signature is computed once.
-    return F.flatten(F.transform(F.array(least), lambda found: F.zip_with(
-        F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1))), F.slice(found, 2, SIGNATURE),
-        lambda one, next_one: F.xxhash64(one, next_one))))
+    every = rf"(?s)(?=(.{{{WIDTH}}}))"
+    none = F.array().cast("array<array<bigint>>")
+
+    def keys(found: Column) -> Column:
+        by_word = (F.size(found) >= FEW_WORDS[0]) & (F.length(line) >= SHORT[0])
+        by_character = (F.size(found) <= FEW_WORDS[1]) | (F.length(line) < SHORT[1])
+        return F.flatten(F.concat(F.when(by_word, _neighbours(found)).otherwise(none),
+                                  F.when(by_character, _neighbours(_hashed_runs(line, every))).otherwise(none)))
+
+    return F.flatten(F.transform(F.array(_hashed_runs(line, starts)), keys))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -52,7 +69,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     lines = (texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= SHORTEST)
              .withColumn("id", F.xxhash64("line")))
-    signed = lines.select("doc_id", "version", "number", "id", _bands(F.col("line")).alias("bands")).checkpoint()
+    signed = lines.select("doc_id", "version", "number", "id", band_keys(F.col("line")).alias("bands")).checkpoint()
     candidates = shared_buckets(signed.select("id", F.explode("bands").alias("key")))
     wanted = broadcast_if_small(candidates.select("id").distinct().checkpoint())
     runs = rf"(?s)(?=(.{{{WIDTH}}}))"

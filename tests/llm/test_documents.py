@@ -100,6 +100,25 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert found[4].text is None and found[None].text == "" and found[2].n_lines == "a"
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "山川日月火水木金土人口田心手足目耳車馬鳥"])
+def test_similar_lines_of_any_length_meet(spark, letters):
+    rng, rows = random.Random(4), []
+    while len(rows) < 3000:  # made-up lines, each with one to three characters changed
+        size, space = rng.randrange(20, 160), " " if letters[0] == "a" else ""
+        line = space.join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(size))[:size].strip()
+        other = list(line)
+        for _ in range(rng.randint(1, 1 + size // 60)):
+            other[rng.randrange(len(other))] = rng.choice(letters + space)
+        other = "".join(other).strip()
+        one, two = ({x[i:i + 8] for i in range(len(x) - 7)} for x in (line, other))
+        if line != other and 4 * len(one & two) >= 3 * len(one | two):
+            rows.append((min(len(line) // 20, 4), line, other))
+    pairs = spark.createDataFrame(rows, "size int, one string, two string")
+    keys = [lines.band_keys(F.col(c)) for c in ("one", "two")]
+    recall = pairs.groupBy("size").agg(F.avg(F.arrays_overlap(*keys).cast("int")).alias("met")).collect()
+    assert len(recall) >= 4 and min(r.met for r in recall) >= 0.97, recall
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the house and the river that was there with them", "de": "das haus und der fluss die nicht dort waren",
             "fr": "la maison et la riviere qui etait dans les champs", "es": "la casa y el rio que estaba en los campos"}
