@@ -18,8 +18,12 @@ SIGNATURE = 8
 SIGNATURE_WIDTH, WIDTH = 12, 8
 # Words and characters from which a line is signed by its words, and up to which by every character.
 FEW_WORDS, SHORT = (6, 10), (40, 60)
-# Shorter lines, such as brackets, bullets and single words, are always kept.
+# Shorter lines are compared for equality only.
 SHORTEST = 20
+# Short lines without this, such as brackets, bullets, numbers and single words, are always kept: a letter,
+# and two words or, in scripts without spaces, characters enough for two.
+SAYS_SOMETHING = (r"(?s)^(?=.*\p{L}).*(?:[\p{L}\p{M}\p{N}][^\p{L}\p{M}\p{N}]*[\s,;:/=(][^\p{L}\p{M}\p{N}]*[\p{L}\p{N}]"
+                  r"|[\p{IsHan}\p{IsHiragana}]{3}|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{8})")
 
 
 def _hashed_runs(line: Column, pattern: str) -> Column:
@@ -64,12 +68,16 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     or more, the first stays: the one with the smallest doc_id and line number.
     ``version`` is a hash of the text that tells apart rows with one doc_id.
     Case and outer spaces don't count. Equal lines are one line to the search.
+    Lines of fewer than 20 characters must be equal, and those that are no more
+    than a bracket, bullet, number or single word always stay.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     lines = (texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-             .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= SHORTEST)
+             .withColumn("line", F.lower(F.trim("line")))
+             .where((F.length("line") >= SHORTEST) | F.col("line").rlike(SAYS_SOMETHING))
              .withColumn("id", F.xxhash64("line")))
-    signed = lines.select("doc_id", "version", "number", "id", band_keys(F.col("line")).alias("bands")).checkpoint()
+    bands = F.when(F.length("line") >= SHORTEST, band_keys(F.col("line")))
+    signed = lines.select("doc_id", "version", "number", "id", bands.alias("bands")).checkpoint()
     candidates = shared_buckets(signed.select("id", F.explode("bands").alias("key")))
     wanted = broadcast_if_small(candidates.select("id").distinct().checkpoint())
     runs = rf"(?s)(?=(.{{{WIDTH}}}))"

@@ -100,6 +100,15 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert found[4].text is None and found[None].text == "" and found[2].n_lines == "a"
 
 
+def test_short_lines_go_when_they_are_equal(spark):
+    said = ["Read more here", "see page 3", "今日は雨です。", "я тут живу"]
+    kept = ["}", "- ", "* item", "1. 2", "well-known", "don't", "東京", "", "Read more there"]
+    rows = [(i, "\n".join(said + kept[:-1] + kept[-1:] * i)) for i in range(2)]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: rows[0][1], 1: "\n".join(kept)}
+
+
 @pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "山川日月火水木金土人口田心手足目耳車馬鳥"])
 def test_similar_lines_of_any_length_meet(spark, letters):
     rng, rows = random.Random(4), []
