@@ -18,9 +18,9 @@ from filingmap.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text is in a language; those without text or letters go."""
+    """Keep documents whose text is in a language, also an unknown one; those without text or letters go."""
     predicted = language.predictor(spark, language.fit(docs))
-    return docs.where(predicted("text")["lang_pred"] != "und")
+    return docs.where(~predicted("text")["lang_pred"].eqNullSafe("und"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

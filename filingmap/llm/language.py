@@ -69,10 +69,12 @@ class LanguageModel:
         best = max(classes, key=lambda c: (sum(v > 0 for v in margins[c]), sum(margins[c])))
         return best, 1 / (1 + np.exp(-2 * np.clip(min(margins[best], default=50), -50, 50)))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and certainty; ``und`` for texts without a letter or when nothing was learned."""
-        if not text or not self.families or not any(map(str.isalpha, text)):
+    def predict(self, text: str | None) -> tuple[str | None, float]:
+        """Language and certainty; ``und`` for texts without a letter, None for others when nothing was learned."""
+        if not text or not any(map(str.isalpha, text)):
             return "und", 0.0
+        if not self.families:
+            return None, 0.0
         shares = _shares(text)
         family, sure = self._choose(sorted(self.families), shares)
         language, also = self._choose(self.families[family], shares)

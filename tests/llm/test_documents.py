@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from filingmap.llm import language, licenses, lines, linking, mixing, near_duplicates, passages, tokens, toxicity
 from filingmap.llm.shingles import shingle_set
 
@@ -138,6 +139,12 @@ def test_languages_are_told_apart(spark):
     assert [model.predict(t)[0] for t in (None, "", "12 !?")] == ["und"] * 3
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the house and the river", None), (2, "12 !?", None), (3, None, None), (4, "дом и река", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_toxicity_sees_through_disguises(spark):
     rows = [(i, " ".join(prose(i, 40) + (["grubnak"] * 3 if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(60)]
     lexicon = toxicity.learn(spark.createDataFrame([*rows, (99, None, 1)], "doc_id long, text string, toxic int"))
