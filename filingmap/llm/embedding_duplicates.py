@@ -32,12 +32,23 @@ class ResidualCodes:
         self.parts = np.array_split(np.arange(points.shape[1]), min(SUBSPACES, points.shape[1]))
         self.books = [cluster(residuals[:, part], CODES) for part in self.parts]
         self.reach = float(np.sqrt(2 - 2 * cosine))
-        self.slack = self.reach * float(np.linalg.norm(self.centres, axis=1).max()) / 2
 
     def closeness(self, points: np.ndarray) -> np.ndarray:
         """Larger for nearer centres: half of what the squared distance falls short of a constant."""
         return points @ self.centres.T - (self.centres**2).sum(1) / 2
 
+    def lists(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's own list, and for every list whether the point looks into it.
+
+        Between two points within reach, the lead of one centre over another changes by at most
+        reach times the distance of the centres, so at least one point looks into the other's list.
+        """
+        close = self.closeness(points)
+        home = close.argmax(1)
+        square = (self.centres**2).sum(1)
+        apart = np.sqrt((square[home, None] + square - 2 * self.centres[home] @ self.centres.T).clip(0))
+        return home, close >= close.max(1, keepdims=True) - self.reach * apart / 2 - 1e-9
+
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes, and the distance between each residual and what its codes stand for."""
         codes = np.stack([nearest(residuals[:, part], book) for part, book in zip(self.parts, self.books, strict=True)],
@@ -116,9 +127,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataF
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                close = index.value.closeness(_unit(batch.embedding))
-                looks = close >= close.max(1, keepdims=True) - index.value.slack
-                yield batch.assign(home=close.argmax(1), looks=[np.flatnonzero(x).tolist() for x in looks])
+                home, looks = index.value.lists(_unit(batch.embedding))
+                yield batch.assign(home=home, looks=[np.flatnonzero(x).tolist() for x in looks])
 
     placed = classes.where(F.size("embedding") == width).select("vec_id", "n", "embedding").mapInPandas(
         place, "vec_id long, n long, embedding array<float>, home int, looks array<int>").checkpoint()

@@ -61,6 +61,15 @@ def test_long_chains_stay_whole(spark):
     assert [found[i] for i in range(len(points))] == root.tolist()
 
 
+def test_links_across_lists_are_counted(spark):
+    angles = np.arange(1100) * 2 * np.pi / 1100  # a ring, so that opposite lists touch
+    points = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32)
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    assert [found[i] for i in range(1100)] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_search_is_exact(vectors):
     points, table = vectors
     scaled = np.floor(64 * points)
