@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmap.llm import (embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
+from filingmap.llm import (centroids, embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
                            passages, tokens, toxicity)
 from filingmap.sources.tables import read_table
 
@@ -83,3 +83,10 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes or more that occur again."""
     found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components among 40, with the cluster's centroid as a digest."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, seed=2)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
