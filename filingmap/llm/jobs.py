@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmap.llm import (centroids, embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
+from filingmap.llm import (alignment, centroids, embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
                            passages, tokens, toxicity)
 from filingmap.sources.tables import read_table
 
@@ -90,3 +90,10 @@ def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, seed=2)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def align_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of one of pieces match in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_documents(read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                                     f"{folder}/piece_bpe_32k.model")
