@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingmap.llm import (alignment, centroids, embedding_duplicates, language, licenses, lines, metric_tree, mixing, near_duplicates,
-                           passages, tokens, toxicity)
+from filingmap.llm import (alignment, centroids, embedding_duplicates, language, language_model, licenses, lines,
+                           metric_tree, mixing, near_duplicates, passages, tokens, toxicity)
 from filingmap.sources.tables import read_table
 
 
@@ -97,3 +97,10 @@ def align_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return alignment.align_documents(read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json",
                                      f"{folder}/piece_bpe_32k.model")
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is by a model of word pairs learned from four fifths of them."""
+    found = language_model.score_texts(read_table(spark, tables_dir, "documents"), _fold_of(5) != 1)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
