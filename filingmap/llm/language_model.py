@@ -23,7 +23,7 @@ from filingmap.operators.joins import broadcast_if_small
 from filingmap.session import materialize
 
 # Tokens in a block, and requests that meet in one task when counts are added up.
-BLOCK, TOGETHER = 2_000_000, 4_000_000
+BLOCK, TOGETHER = 1_000_000, 4_000_000
 # The longest run of words; its length is kept in the two lowest bits of a key.
 LONGEST = 4
 # Counts up to this one are discounted by Good-Turing; larger ones lose a twentieth of a count,
@@ -32,6 +32,16 @@ RELIABLE, SPARED = 5, 0.05
 START, END = np.uint64(0x5851F42D4C957F2D), xxhash.xxh3_64_intdigest(b"")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All highest bytes first, then all second ones and so on: small or sorted numbers compress well so."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1)[:, ::-1].T).tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+
+
 def _mixed(history: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
     key = (history ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
     key = ((key ^ (key >> np.uint64(32))) + word) * np.uint64(0xFF51AFD7ED558CCD)
@@ -71,7 +81,7 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, row, order: int) -> Block:
-        tokens = np.frombuffer(row.vocabulary, np.uint64)[np.frombuffer(row.tokens, np.uint32)]
+        tokens = _unpacked(row.vocabulary, np.uint64)[_unpacked(row.tokens, np.uint32)]
         lengths = np.array(row.lengths)
         starts = np.cumsum(lengths) - lengths
         first = np.zeros(len(tokens), bool)
@@ -98,8 +108,8 @@ def pack(documents: DataFrame, is_training: Column) -> DataFrame:
             vocabulary, tokens = np.unique(np.concatenate([t for *_, t in held]), return_inverse=True)
             ids, training = ([row[i] for row in held] for i in (0, 1))
             return pd.DataFrame({"block": [(partition << 20) + count], "doc_ids": [ids], "training": [training],
-                                 "lengths": [[len(t) for *_, t in held]], "vocabulary": [vocabulary.tobytes()],
-                                 "tokens": [tokens.astype(np.uint32).tobytes()]})
+                                 "lengths": [[len(t) for *_, t in held]], "vocabulary": [_packed(vocabulary)],
+                                 "tokens": [_packed(tokens.astype(np.uint32))]})
 
         for batch in batches:
             for doc_id, text, training in zip(batch.doc_id, batch.text, batch.training, strict=True):
@@ -143,13 +153,13 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
                 for number, start, end in zip(range(parts), cuts, cuts[1:], strict=False):
                     if start < end:
                         yield pd.DataFrame({"block": [row.block], "part": [number],
-                                            "keys": [block.keys[start:end].tobytes()],
-                                            "counts": [counts[start:end].tobytes()]})
+                                            "keys": [_packed(block.keys[start:end])],
+                                            "counts": [_packed(counts[start:end])]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", ignore_index=True)
-        keys, number = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]).astype(np.int64)
+        keys, number = np.unique(np.concatenate([_unpacked(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
+        counts = np.concatenate([_unpacked(c, np.uint32) for c in rows["counts"]]).astype(np.int64)
         total = np.bincount(number, weights=counts >> 1).astype(np.int64)
         others = np.bincount(number, weights=counts & 1) > 0
         learned = np.flatnonzero(counts > 1)
@@ -162,7 +172,7 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
             own = total[((keys & np.uint64(3)) == length) & (total > 0)]
             seen += [*np.bincount(np.minimum(own, RELIABLE + 2), minlength=RELIABLE + 3)[1:-1], len(own), own.sum()]
         pieces = np.split(result, np.cumsum(lengths)[:-1])
-        return pd.DataFrame({"block": rows.block, "part": rows.part, "counts": [p.tobytes() for p in pieces],
+        return pd.DataFrame({"block": rows.block, "part": rows.part, "counts": [_packed(p) for p in pieces],
                              "seen": [seen] + [None] * (len(rows) - 1)})
 
     asked = blocks.mapInPandas(ask, "block long, part int, keys binary, counts binary")
@@ -204,7 +214,7 @@ class Model:
 def _evaluate(row, order: int, model: Model) -> pd.DataFrame:
     """Scores of a block's texts but for the backoff weights, and the block's share in those weights."""
     block = Block.of(row, order)
-    answers = np.concatenate([np.frombuffer(part["counts"], np.int64) for part in row.answers])
+    answers = np.concatenate([_unpacked(part["counts"], np.int64) for part in row.answers])
     total, answers_for, asked = answers >> 2, answers & 2 > 0, answers & 1 > 0
     count = total[block.number[0]]
     base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
