@@ -9,21 +9,26 @@ is shuffled near eight bytes for each distinct n-gram of a block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filingmap.llm.shingles import words
 from filingmap.operators.joins import broadcast_if_small
 from filingmap.session import materialize
 
 # Tokens in a block, and requests that meet in one task when counts are added up.
-BLOCK, TOGETHER = 1_000_000, 4_000_000
+BLOCK, TOGETHER = 500_000, 2_000_000
 # The longest run of words; its length is kept in the two lowest bits of a key.
 LONGEST = 4
 # Counts up to this one are discounted by Good-Turing; larger ones lose a twentieth of a count,
@@ -49,6 +54,13 @@ def _mixed(history: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
     return (key & ~np.uint64(3)) | np.uint64(length - 1)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+    """One row at a time, since a batch may hold many blocks."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield SimpleNamespace(**batch.slice(at, 1).to_pylist()[0])
+
+
 class Runs(NamedTuple):
     """The n-grams of one length that end at each token of a block, and the words before that token."""
 
@@ -138,23 +150,21 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
     tokens = blocks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     parts = max(1, -(-tokens * order // TOGETHER))
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                block = Block.of(row, order)
-                learned = np.repeat(np.array(row.training, bool), block.lengths)
-                place = np.concatenate([n[r.whole] for n, r in zip(block.number, block.runs, strict=True)])
-                learned = np.concatenate([learned[r.whole] for r in block.runs])
-                inside = np.bincount(place[learned], minlength=len(block.keys))
-                others = np.bincount(place[~learned], minlength=len(block.keys)) > 0
-                counts = (inside * 2 + others).astype(np.uint32)
-                part = (block.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-                for number, start, end in zip(range(parts), cuts, cuts[1:], strict=False):
-                    if start < end:
-                        yield pd.DataFrame({"block": [row.block], "part": [number],
-                                            "keys": [_packed(block.keys[start:end])],
-                                            "counts": [_packed(counts[start:end])]})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block.of(row, order)
+            learned = np.repeat(np.array(row.training, bool), block.lengths)
+            place = np.concatenate([n[r.whole] for n, r in zip(block.number, block.runs, strict=True)])
+            learned = np.concatenate([learned[r.whole] for r in block.runs])
+            inside = np.bincount(place[learned], minlength=len(block.keys))
+            others = np.bincount(place[~learned], minlength=len(block.keys)) > 0
+            counts = (inside * 2 + others).astype(np.uint32)
+            part = ((block.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+            held, cuts = np.unique(part, return_index=True)
+            cuts = [slice(*cut) for cut in pairwise([*cuts, len(part)])]
+            yield pa.RecordBatch.from_pydict({
+                "block": np.full(len(held), row.block), "part": held,
+                "keys": [_packed(block.keys[cut]) for cut in cuts], "counts": [_packed(counts[cut]) for cut in cuts]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", ignore_index=True)
@@ -175,7 +185,7 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
         return pd.DataFrame({"block": rows.block, "part": rows.part, "counts": [_packed(p) for p in pieces],
                              "seen": [seen] + [None] * (len(rows) - 1)})
 
-    asked = blocks.mapInPandas(ask, "block long, part int, keys binary, counts binary")
+    asked = blocks.mapInArrow(ask, "block long, part int, keys binary, counts binary")
     return asked.groupBy("part").applyInPandas(add_up, "block long, part int, counts binary, seen array<long>")
 
 
@@ -245,7 +255,7 @@ def _evaluate(row, order: int, model: Model) -> pd.DataFrame:
         "row": (row.block << 22) + np.arange(many), "doc_id": pd.array(row.doc_ids, "Int64"), "training": row.training,
         "n_tokens": block.lengths, "n_known": np.add.reduceat(count > 0, block.starts, dtype=np.int64),
         "base_score": np.add.reduceat(base, block.starts), "score": np.add.reduceat(np.log10(chance), block.starts),
-        "back": [histories[a:b] for a, b in zip(cuts, cuts[1:], strict=False)],
+        "back": [histories[a:b] for a, b in pairwise(cuts)],
         "history": [shared.history.to_numpy().view(np.int64)] + [None] * (many - 1),
         "seen": [shared.seen.to_numpy()] + [None] * (many - 1),
         "lower": [shared.lower.to_numpy()] + [None] * (many - 1)})
@@ -276,17 +286,17 @@ def score_texts(documents: DataFrame, is_training: Column, order: int = 2) -> Da
     seen = np.zeros(order * (RELIABLE + 3), np.int64)
     for row in counts.select(F.posexplode("seen")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         seen[row.pos] = row.n
+    result = StructType.fromDDL(
+        "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
+        "back array<long>, history array<long>, seen array<double>, lower array<double>")
     model = spark.sparkContext.broadcast(Model(seen.reshape(order, -1), texts))
 
-    def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                yield _evaluate(row, order, model.value)
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield pa.RecordBatch.from_pandas(_evaluate(row, order, model.value), to_arrow_schema(result))
 
     answers = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("answers"))
-    scored = materialize(blocks.join(answers, "block").mapInPandas(
-        evaluate, "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
-                  "back array<long>, history array<long>, seen array<double>, lower array<double>"), "scored-texts")
+    scored = materialize(blocks.join(answers, "block").mapInArrow(evaluate, result), "scored-texts")
     parts = scored.select(F.explode(F.arrays_zip("history", "seen", "lower")).alias("x")).select("x.*")
     weights = materialize(parts.groupBy("history").agg(
         F.log10((1 - F.sum("seen")) / (1 - F.sum("lower"))).alias("weight")), "backoff-weights")
