@@ -51,8 +51,8 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(_fold_of(5) != 0).select("doc_id", "toxic")
-    lexicon = toxicity.learn(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(_fold_of(5) != 0)
+    lexicon = toxicity.learn(documents, labels)
     return toxicity.score_toxicity(documents, lexicon).select(
         "doc_id", (_fold_of(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -300,9 +300,8 @@ def score_texts(documents: DataFrame, is_training: Column, order: int = 2) -> Da
     parts = scored.select(F.explode(F.arrays_zip("history", "seen", "lower")).alias("x")).select("x.*")
     weights = materialize(parts.groupBy("history").agg(
         F.log10((1 - F.sum("seen")) / (1 - F.sum("lower"))).alias("weight")), "backoff-weights")
-    back = (scored.select("row", F.explode("back").alias("history")).groupBy("row", "history").count()
-            .join(broadcast_if_small(weights), "history").groupBy("row")
-            .agg(F.sum(F.col("weight") * F.col("count")).alias("weights")))
+    back = (scored.select("row", F.explode("back").alias("history")).join(broadcast_if_small(weights), "history")
+            .groupBy("row").agg(F.sum("weight").alias("weights")))
     return scored.join(back, "row", "left").select(
         "doc_id", "training", "n_tokens", "n_known", F.lit(model.value.tokens).cast("long").alias("train_tokens"),
         "base_score", (F.col("score") + F.coalesce("weights", F.lit(0.0))).alias("score"))

@@ -64,7 +64,7 @@ def search(pages: list[tuple], ids: np.ndarray, queries: np.ndarray, floor: np.n
         members = members[wanted]
         scores = queries[active] @ points[wanted].T
         scores[ids[active][:, None] == members] = -np.inf
-        i, j = np.nonzero(scores >= floor[active, None])
+        i, j = np.nonzero((scores >= floor[active, None]) & (scores > -np.inf))
         hits.append((active[i], members[j], scores[i, j]))
         merged = np.concatenate([best[active], scores], axis=1)
         best[active] = -np.partition(-merged, k - 1, axis=1)[:, :k]
@@ -84,7 +84,7 @@ def largest_products(embeddings: DataFrame, is_query: Column, k: int = 20, scale
     ``embeddings`` holds ``vec_id, embedding``; components become
     floor(scale * x), so products are exact integers. Returns ``query_id, rank,
     vec_id, score``, with ties to the smaller vec_id and a row never found for
-    itself. NULL vectors, those with NULL or infinite components and those of
+    itself; with ``k`` rows or fewer, each query gets all others. NULL vectors, those with NULL or infinite components and those of
     another length than most take no part.
 
     Vectors go to the subtree with the nearest centre, large subtrees are cut,

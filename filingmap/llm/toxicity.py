@@ -84,18 +84,29 @@ def _texts_with(texts: DataFrame, found) -> DataFrame:
     return counted.groupBy("term", "toxic").agg(F.sum("n").alias("n"))
 
 
-def learn(labelled: DataFrame, texts_of_each: int = TRAINING_TEXTS) -> Lexicon:
-    """Learn a lexicon from ``doc_id, text, toxic`` rows.
+def training_texts(documents: DataFrame, labels: DataFrame, of_each: int) -> DataFrame:
+    """``doc_id, text, toxic`` of at most ``of_each`` toxic and as many other documents with a text.
 
-    At most ``texts_of_each`` toxic and as many other texts are read, chosen by
-    a hash of their id; rows without text or label are left out. Terms are the
+    The documents are chosen by a hash of their id before any text is read, so
+    that no text is shuffled. A document with several labels counts as toxic if any says so.
+    """
+    kinds = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = kinds.join(documents.where("text IS NOT NULL").select("doc_id").distinct(), "doc_id").checkpoint()
+    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(of_each)
+              for kind in (0, 1)]
+    return documents.select("doc_id", "text").where("text IS NOT NULL").join(
+        F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+
+
+def learn(documents: DataFrame, labels: DataFrame, texts_of_each: int = TRAINING_TEXTS) -> Lexicon:
+    """Learn a lexicon from ``doc_id, text`` rows and their ``doc_id, toxic`` labels.
+
+    At most ``texts_of_each`` toxic and as many other documents are read, chosen
+    by a hash of their id; rows without text or label are left out. Terms are the
     stems and words that toxic texts hold far more often. Without toxic
     examples nothing is learned, and every text scores near 0.
     """
-    labelled = labelled.select("doc_id", "text", "toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
-    ids = [labelled.where(F.col("toxic") == kind).select("doc_id")
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_of_each) for kind in (0, 1)]
-    sample = labelled.join(F.broadcast(ids[0].union(ids[1]).distinct()), "doc_id").persist()
+    sample = training_texts(documents, labels, texts_of_each).persist()
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic = {r.term: r.n for r in _texts_with(sample.where("toxic = 1"), _stems)
              .where(F.col("n") >= LEAST_TEXTS).collect()}

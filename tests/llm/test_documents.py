@@ -147,7 +147,8 @@ def test_unlabelled_documents_stay(spark):
 
 def test_toxicity_sees_through_disguises(spark):
     rows = [(i, " ".join(prose(i, 40) + (["grubnak"] * 3 if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(60)]
-    lexicon = toxicity.learn(spark.createDataFrame([*rows, (99, None, 1)], "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame([*rows, (99, None, 1)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn(table.drop("toxic"), table.select("doc_id", "toxic"))
     assert lexicon.score("you grubnak") > 0.5 and lexicon.score("you GRUBN4K") > 0.5
     assert max(lexicon.score(t) for t in (None, "", "stone river garden")) < 0.5
 

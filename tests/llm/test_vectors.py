@@ -70,16 +70,18 @@ def test_links_across_lists_are_counted(spark):
     assert [found[i] for i in range(1100)] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
 
 
-def test_search_is_exact(vectors):
+@pytest.mark.parametrize("count", [1, 5, 6, 300])
+def test_search_is_exact(spark, vectors, count):
     points, table = vectors
-    scaled = np.floor(64 * points)
-    found = largest_products(table, F.col("vec_id") % 20 == 0, k=5).where("vec_id < 900 AND query_id < 900").collect()
-    for query in range(0, 300, 20):
+    scaled = np.floor(64 * points[:count])
+    found = largest_products(table.where((F.col("vec_id") < count) | (F.col("vec_id") > 900)),
+                             F.col("vec_id") % 20 == 0, k=5).collect()
+    expected = []
+    for query in range(0, count, 20):
         scores = scaled @ scaled[query]
-        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != query][:5]
-        own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
-        if query:
-            assert own == [(n + 1, i, int(scores[i])) for n, i in enumerate(best)]
+        best = [i for i in np.lexsort((np.arange(count), -scores)) if i != query][:5]
+        expected += [(query, n + 1, i, int(scores[i])) for n, i in enumerate(best)]
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == expected
 
 
 def test_components_of_a_chain_and_a_star(spark):
