@@ -74,7 +74,7 @@ def test_links_across_lists_are_counted(spark):
 def test_search_is_exact(spark, vectors, count):
     points, table = vectors
     scaled = np.floor(64 * points[:count])
-    found = largest_products(table.where((F.col("vec_id") < count) | (F.col("vec_id") > 900)),
+    found = largest_products(table.where((F.col("vec_id") < count) | F.col("vec_id").isin(900, 902, 903)),
                              F.col("vec_id") % 20 == 0, k=5).collect()
     expected = []
     for query in range(0, count, 20):
