@@ -9,6 +9,8 @@ from filingmap.schemas import FACT_COLUMNS
 from filingmap.session import run_folder
 from filingmap.sources.fact_store import FactStore
 from filingmap.sources.tables import Tables
+from filingmap.sources.unloads import read_unloads, unload_report
+from filingmap.sources.views import run_sql
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,3 +193,72 @@ def approx_request_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
     """Each company's forecast daily requests for the two weeks after the stored period."""
     return stored.forecast_daily_requests(_counts(spark, tables_dir), horizon=horizon)
+
+
+def read_fact_from_database(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Load the reporting database's daily counts back from its text unloads into a store by date.
+
+    Only days whose unload is complete are replaced; see ``database_unload_report`` for the others.
+    """
+    store = FactStore(spark, store_path or run_folder(spark, "unloaded") + "/daily_access")
+    store.replace_days(read_unloads(Tables(spark, tables_dir).reporting_dump))
+    return store.read()
+
+
+READ_FACT_FROM_DATABASE_SQL = r"""
+WITH f AS (SELECT dump_file, line, string_split(line, chr(9)) AS p FROM reporting_dump),
+done AS (SELECT dump_file FROM f GROUP BY 1
+         HAVING bool_or(line = '\.') AND bool_and(line = '\.' OR len(p) = 5))
+SELECT CAST(p[4] AS DATE) AS date, nullif(p[2], '\N') AS cik, CAST(p[3] AS BIGINT) AS count,
+       nullif(p[5], '\N') AS country_iso_code, CAST(nullif(p[1], '\N') AS BIGINT) AS geoname_id
+FROM f WHERE line <> '\.' AND dump_file IN (SELECT dump_file FROM done)"""
+
+
+def database_unload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State of every unload file of the reporting database: complete, interrupted or damaged."""
+    return unload_report(Tables(spark, tables_dir).reporting_dump)
+
+
+DATABASE_UNLOAD_REPORT_SQL = r"""
+SELECT dump_file, CASE WHEN NOT bool_or(line = '\.') THEN 'interrupted'
+                       WHEN bool_or(line <> '\.' AND len(string_split(line, chr(9))) <> 5) THEN 'damaged'
+                       ELSE 'complete' END AS state,
+       count(*) FILTER (WHERE line <> '\.' AND len(string_split(line, chr(9))) = 5) AS rows,
+       count(*) FILTER (WHERE line <> '\.' AND len(string_split(line, chr(9))) <> 5) AS bad_lines
+FROM reporting_dump GROUP BY 1"""
+
+
+COMPARE_TWO_COMPANIES = """
+WITH counted AS (
+  SELECT cik, country_iso_code, count FROM access_counts
+  WHERE date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' AND try_cast(date AS date) BETWEEN date(:start) AND date(:end)
+), busiest AS (
+  SELECT cik, row_number() OVER (ORDER BY count(*) DESC, cik) AS place FROM counted GROUP BY cik
+  ORDER BY place LIMIT 2
+), pair AS (
+  SELECT coalesce(:a, max(CASE WHEN place = 1 THEN cik END)) AS a,
+         coalesce(:b, max(CASE WHEN place = 2 THEN cik END)) AS b FROM busiest
+)
+SELECT country_iso_code, coalesce(sum(CASE WHEN cik = a THEN count END), 0) AS total_a,
+       coalesce(sum(CASE WHEN cik = b THEN count END), 0) AS total_b
+FROM counted JOIN pair ON cik = a OR cik = b GROUP BY country_iso_code"""
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str, statement: str = COMPARE_TWO_COMPANIES,
+                   args: dict | None = None, names: list[str] | None = None) -> DataFrame:
+    """Run SQL over the tables by name (all, or those in ``names``), its parameters (:name) bound as values.
+
+    The statement given here compares two companies' requests country by
+    country: ``a`` and ``b``, or the two with the most stored rows, from ``start`` to ``end``.
+    """
+    if statement == COMPARE_TWO_COMPANIES:
+        args = {"a": None, "b": None, "start": "2016-01-01", "end": "2016-01-31"} | (args or {})
+    return run_sql(spark, tables_dir, statement, args, names)
+
+
+SQL_OVER_VIEWS_SQL = """
+WITH c AS (SELECT * FROM access_counts WHERE TRY_CAST(date AS DATE) BETWEEN DATE '2016-01-01' AND DATE '2016-01-31'),
+p AS (SELECT cik, row_number() OVER (ORDER BY count(*) DESC, cik) AS n FROM c GROUP BY 1)
+SELECT country_iso_code, CAST(coalesce(sum(count) FILTER (WHERE n = 1), 0) AS BIGINT) AS total_a,
+       CAST(coalesce(sum(count) FILTER (WHERE n = 2), 0) AS BIGINT) AS total_b
+FROM c JOIN p USING (cik) WHERE n <= 2 GROUP BY 1"""

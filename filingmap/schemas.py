@@ -77,6 +77,18 @@ LOG_ARCHIVES = T.StructType([
     T.StructField("content", T.BinaryType(), False),
 ])
 
+REPORTING_DUMP = T.StructType([
+    T.StructField("dump_file", T.StringType(), False),
+    T.StructField("line", T.StringType(), False),
+])
+
+READER_VISITS = T.StructType([
+    T.StructField("visit_id", T.LongType(), False),
+    T.StructField("ip_net", T.StringType(), True),
+    T.StructField("started_at", T.TimestampNTZType(), False),
+    T.StructField("ciks", T.ArrayType(T.StringType(), True), True),
+])
+
 # The daily fact: request counts per company and city, partitioned by date.
 DAILY_FACT = T.StructType([
     T.StructField("date", T.DateType(), False),
@@ -97,4 +109,6 @@ TABLE_SCHEMAS = {
     "access_counts": ACCESS_COUNTS,
     "report_requests": REPORT_REQUESTS,
     "log_archives": LOG_ARCHIVES,
+    "reporting_dump": REPORTING_DUMP,
+    "reader_visits": READER_VISITS,
 }
