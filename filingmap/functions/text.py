@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # White space of any kind: ASCII and Java white space, every Unicode space
 # separator, and NEXT LINE (U+0085).
-_SPACE = r"[\p{javaWhitespace}\p{Z}\x{85}]"
+SPACE = r"[\p{javaWhitespace}\p{Z}\x{85}]"
 
 
 def _col(c: str | Column) -> Column:
@@ -16,7 +16,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_space(text: str | Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(text), rf"^{_SPACE}+|{_SPACE}+$", "")
+    return F.regexp_replace(_col(text), rf"^{SPACE}+|{SPACE}+$", "")
 
 
 def title_case(text: str | Column) -> Column:
