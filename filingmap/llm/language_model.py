@@ -28,7 +28,7 @@ from filingmap.operators.joins import broadcast_if_small
 from filingmap.session import materialize
 
 # Tokens in a block, and requests that meet in one task when counts are added up.
-BLOCK, TOGETHER = 500_000, 2_000_000
+BLOCK, TOGETHER = 300_000, 1_500_000
 # The longest run of words; its length is kept in the two lowest bits of a key.
 LONGEST = 4
 # Counts up to this one are discounted by Good-Turing; larger ones lose a twentieth of a count,
@@ -55,7 +55,7 @@ def _mixed(history: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
-    """One row at a time, since a batch may hold many blocks."""
+    """One row at a time, since a batch may hold many blocks or long texts."""
     for batch in batches:
         for at in range(batch.num_rows):
             yield SimpleNamespace(**batch.slice(at, 1).to_pylist()[0])
@@ -113,31 +113,33 @@ class Block(NamedTuple):
 
 def pack(documents: DataFrame, is_training: Column) -> DataFrame:
     """``documents`` as blocks: ids, training flags and token counts of their texts, and the tokens' hashes."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    result = StructType.fromDDL("block long, doc_ids array<long>, training array<boolean>, lengths array<int>, "
+                                "vocabulary binary, tokens binary")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, count, held, size = TaskContext.get().partitionId(), 0, [], 0
 
-        def block() -> pd.DataFrame:
-            vocabulary, tokens = np.unique(np.concatenate([t for *_, t in held]), return_inverse=True)
-            ids, training = ([row[i] for row in held] for i in (0, 1))
-            return pd.DataFrame({"block": [(partition << 20) + count], "doc_ids": [ids], "training": [training],
-                                 "lengths": [[len(t) for *_, t in held]], "vocabulary": [_packed(vocabulary)],
-                                 "tokens": [_packed(tokens.astype(np.uint32))]})
-
-        for batch in batches:
-            for doc_id, text, training in zip(batch.doc_id, batch.text, batch.training, strict=True):
-                tokens = words(text)
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-                held.append((None if pd.isna(doc_id) else int(doc_id), training, np.append(hashes, np.uint64(END))))
-                size += len(tokens) + 1
-                if size >= BLOCK:
-                    yield block()
-                    count, held, size = count + 1, [], 0
+        def block() -> pa.RecordBatch:
+            ids, training, hashes = zip(*held, strict=True)
+            vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            row = {"block": (partition << 20) + count, "doc_ids": ids, "training": training,
+                   "lengths": [len(h) for h in hashes], "vocabulary": _packed(vocabulary),
+                   "tokens": _packed(tokens.astype(np.uint32))}
+            return pa.RecordBatch.from_pylist([row], to_arrow_schema(result))
+
+        for row in _rows(batches):
+            tokens = words(row.text)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+            held.append((row.doc_id, row.training, np.append(hashes, np.uint64(END))))
+            size += len(tokens) + 1
+            if size >= BLOCK:
+                yield block()
+                count, held, size = count + 1, [], 0
         if held:
             yield block()
 
     flagged = documents.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("training"))
-    return flagged.mapInPandas(run, "block long, doc_ids array<long>, training array<boolean>, lengths array<int>, "
-                                    "vocabulary binary, tokens binary")
+    return flagged.mapInArrow(run, result)
 
 
 def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
