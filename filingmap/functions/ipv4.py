@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTETS = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-_NETWORK = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})/(\d{1,2})$"
+NETWORK = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})/(\d{1,2})$"
 
 
 def _col(c: str | Column) -> Column:
@@ -39,10 +39,6 @@ def is_valid_ipv4(address: str | Column) -> Column:
         ipv4_to_long(addr).isNotNull())
 
 
-def _shl(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
-
-
 def _shr(value: Column, bits: Column) -> Column:
     return F.call_function("shiftright", value, bits)
 
@@ -50,27 +46,3 @@ def _shr(value: Column, bits: Column) -> Column:
 def network_key(address: Column, prefix_len: Column) -> Column:
     """The leading prefix_len bits of an unsigned 32-bit address."""
     return _shr(address, F.lit(32) - prefix_len)
-
-
-def parse_network(network: str | Column) -> dict[str, Column]:
-    """Columns describing a CIDR block written as text.
-
-    family is 4 for a well-formed ``a.b.c.d/n`` (octets 0-255, n 0-32), 6 for
-    text containing ':', NULL otherwise. For IPv4 blocks, first_ip and last_ip
-    bound the block as unsigned 32-bit numbers and aligned tells whether the
-    written address already had its host bits clear.
-    """
-    net = _col(network)
-    parts = F.split(net, "/", 2)
-    addr = F.when(net.rlike(_NETWORK), ipv4_to_long(F.get(parts, F.lit(0))))
-    n = F.get(parts, F.lit(1)).try_cast("int")
-    is_v4 = addr.isNotNull() & (n <= 32)
-    host_bits = F.lit(32) - n
-    first = _shl(_shr(addr, host_bits), host_bits)
-    return {
-        "family": F.when(is_v4, F.lit(4)).when(net.contains(":"), F.lit(6)).cast("int"),
-        "prefix_len": F.when(is_v4, n),
-        "first_ip": F.when(is_v4, first),
-        "last_ip": F.when(is_v4, first + _shl(F.lit(1).cast("long"), host_bits) - 1),
-        "aligned": F.when(is_v4, first == addr),
-    }

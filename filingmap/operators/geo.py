@@ -12,22 +12,41 @@ one. Only distinct addresses are looked up; the result is joined back to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingmap.functions.ipv4 import ipv4_to_long, network_key, parse_network
+from filingmap.functions.ipv4 import NETWORK, ipv4_to_long, network_key
 from filingmap.operators.joins import broadcast_if_small
 
 BUCKET_BITS = 16  # flattening works inside /16 buckets of the address space
 
 
+def _step(df: DataFrame, **columns: Column) -> DataFrame:
+    """Compute columns once: an exploded struct keeps the optimizer from repeating them for each later use."""
+    parts = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.withColumn("_step", F.explode(F.array(parts))).select("network", "geoname_id", "_step.*")
+
+
 def prepare_blocks(blocks: DataFrame) -> DataFrame:
-    """Parse every block into a numeric range; family 4, 6 or NULL for unusable text."""
-    parsed = F.struct(*[column.alias(name) for name, column in parse_network("network").items()])
-    # An exploded struct keeps the optimizer from parsing the text again for each use of a column.
-    return (blocks.select("network", "geoname_id", F.explode(F.array(parsed)).alias("parsed"))
-            .select("network", "parsed.family", "parsed.prefix_len", "parsed.first_ip", "parsed.last_ip",
-                    "parsed.aligned", "geoname_id"))
+    """Parse every block into a numeric range; family 4, 6 or NULL for unusable text.
+
+    family is 4 for a well-formed ``a.b.c.d/n`` (octets 0-255, n 0-32) and 6 for
+    text containing ':'. first_ip and last_ip bound an IPv4 block as unsigned
+    32-bit numbers; aligned tells whether the written address had its host bits clear.
+    """
+    split = _step(blocks, parts=F.when(F.col("network").rlike(NETWORK), F.split("network", "[./]")))
+    numbers = _step(split, n=F.transform("parts", lambda part: part.cast("long")))
+    octets = [F.get("n", i) for i in range(4)]
+    valid = (F.greatest(*octets) <= 255) & (F.get("n", F.lit(4)) <= 32)
+    address = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+    placed = _step(numbers, ip=F.when(valid, address), prefix_len=F.when(valid, F.get("n", F.lit(4))).cast("int"))
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(32) - F.col("prefix_len"))
+    ranged = _step(placed, ip=F.col("ip"), prefix_len=F.col("prefix_len"), first_ip=F.col("ip") - F.col("ip") % size,
+                   size=size)
+    family = F.when(F.col("ip").isNotNull(), F.lit(4)).when(F.col("network").contains(":"), F.lit(6)).cast("int")
+    return ranged.select("network", family.alias("family"), "prefix_len", "first_ip",
+                         (F.col("first_ip") + F.col("size") - 1).alias("last_ip"),
+                         (F.col("first_ip") == F.col("ip")).alias("aligned"), "geoname_id")
 
 
 def ipv4_blocks(blocks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from filingmap import functions as fx
+from filingmap.operators.geo import prepare_blocks
 
 
 def one(spark, expr, value, schema="v string"):
@@ -42,15 +43,14 @@ def test_ipv4_validation(spark):
 
 def test_parse_network(spark):
     df = spark.createDataFrame([("10.0.0.5/16",), ("0.0.0.0/0",), ("1.2.3.4/33",),
-                                ("2001:db8::/32",), ("junk",)], "network string")
-    rows = {r["network"]: r for r in df.select(
-        "network", *[c.alias(k) for k, c in fx.parse_network("network").items()]).collect()}
+                                ("2001:db8::/32",), ("junk",), ("1.2.3.256/8",)], "network string")
+    rows = {r["network"]: r for r in prepare_blocks(df.withColumn("geoname_id", F.lit(1))).collect()}
     assert (rows["10.0.0.5/16"]["first_ip"], rows["10.0.0.5/16"]["last_ip"]) == (167772160, 167837695)
     assert rows["10.0.0.5/16"]["aligned"] is False
     assert rows["0.0.0.0/0"]["last_ip"] == 4294967295
     assert rows["1.2.3.4/33"]["family"] is None
     assert rows["2001:db8::/32"]["family"] == 6 and rows["2001:db8::/32"]["first_ip"] is None
-    assert rows["junk"]["family"] is None
+    assert rows["junk"]["family"] is None and rows["1.2.3.256/8"]["family"] is None
 
 
 def test_title_case_capitalises_letter_runs(spark):
