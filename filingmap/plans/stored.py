@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filingmap.operators import stored
+from filingmap.operators.layout import layout_by_city_and_company
 from filingmap.schemas import FACT_COLUMNS
 from filingmap.session import run_folder
 from filingmap.sources.fact_store import FactStore
@@ -262,3 +263,8 @@ p AS (SELECT cik, row_number() OVER (ORDER BY count(*) DESC, cik) AS n FROM c GR
 SELECT country_iso_code, CAST(coalesce(sum(count) FILTER (WHERE n = 1), 0) AS BIGINT) AS total_a,
        CAST(coalesce(sum(count) FILTER (WHERE n = 2), 0) AS BIGINT) AS total_b
 FROM c JOIN p USING (cik) WHERE n <= 2 GROUP BY 1"""
+
+
+def fact_layout_by_city_and_company(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored counts in 64 files, so that reports on one company or one city read few of them."""
+    return layout_by_city_and_company(_counts(spark, tables_dir), out_dir)
