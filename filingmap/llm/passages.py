@@ -7,6 +7,7 @@ lowest. Only the text's suffixes at anchors are indexed, which is one in forty.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ from filingmap.session import run_folder
 LENGTH, ANCHOR = 200, 128
 # Starts of anchors within a passage.
 SPAN = LENGTH - ANCHOR + 1
+# Removed runs up to which they are sent to every executor instead of shuffling the texts; 32 megabytes.
+FEW_SPANS = 4_000_000
 # Bytes hashed at a time.
 BLOCK = 1 << 18
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
@@ -104,41 +107,62 @@ class SuffixLevels:
     merged with every level in that order to find the suffixes both hold, then
     becomes the smallest level; two levels of one size are merged before the
     next batch, so that a suffix is written again only as often as the index
-    doubles. The tables stay in ``folder``, which all executors must reach.
+    doubles. The tables stay in ``folder``, which all executors must reach. All
+    have the same buckets, so a suffix is shuffled once and never to merge levels.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
         self.levels: list[tuple[int, DataFrame]] = []
         self.repeated: list[DataFrame] = []
-        self.written = 0
+        self.name = f"suffixes_{uuid.uuid4().hex}"
+        self.tables: list[str] = []
 
-    def _write(self, table: DataFrame, name: str) -> DataFrame:
-        self.written += 1
-        path = f"{self.folder}/{name}-{self.written}"
-        table.write.parquet(path)
-        return table.sparkSession.read.parquet(path)
+    def _write(self, table: DataFrame) -> DataFrame:
+        spark = table.sparkSession
+        self.tables.append(f"{self.name}_{len(self.tables)}")
+        (table.write.format("parquet").option("path", f"{self.folder}/{self.tables[-1]}")
+         .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortBy("anchor")
+         .saveAsTable(self.tables[-1]))
+        return spark.table(self.tables[-1])
 
     def add(self, documents: DataFrame) -> None:
         """Index a batch of ``text`` rows, and note the suffixes that occurred before or twice in it."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, two) = self.levels.pop(), self.levels.pop()
-            merged = one.union(two).groupBy("anchor").agg(F.max("twice").alias("twice")).sortWithinPartitions("anchor")
-            self.levels.append((2 * size, self._write(merged, "level")))
+            merged = one.hint("merge").join(two, "anchor", "full").select("anchor")
+            self.levels.append((2 * size, self._write(merged)))
         new = self._write(documents.select("text").mapInPandas(_anchors, "anchor long").groupBy("anchor")
-                          .agg((F.count("*") > 1).alias("twice")).sortWithinPartitions("anchor"), "level")
+                          .agg((F.count("*") > 1).alias("twice")))
         self.repeated.append(new.where("twice").select("anchor"))
         for _, level in self.levels:
-            both = new.hint("merge").join(level.select("anchor"), "anchor").select("anchor")
-            self.repeated.append(self._write(both, "both"))
-        self.levels.append((1, new))
+            self.repeated.append(new.hint("merge").join(level, "anchor").select("anchor"))
+        self.repeated[-1] = self.repeated[-1].checkpoint()
+        self.levels.append((1, new.select("anchor")))
 
     def repeats(self) -> DataFrame:
-        """``anchor`` hashes that occur at more than one place of all batches."""
+        """``anchor`` hashes that occur at more than one place of all batches. Ends the index."""
         found = self.repeated[0]
         for more in self.repeated[1:]:
             found = found.union(more)
-        return found.distinct()
+        found = found.distinct().checkpoint()
+        for table in self.tables:
+            found.sparkSession.sql(f"DROP TABLE {table}")
+        return found
+
+
+def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The spans of every text in order, those whose bytes touch or overlap as one."""
+    for batch in batches:
+        rows = []
+        for spans in batch.spans:
+            spans = np.sort(np.asarray(spans, np.int64))
+            start = spans >> 32
+            end = np.maximum.accumulate(start + (spans & 0xFFFFFFFF) + LENGTH - 1)
+            first = np.concatenate([[True], start[1:] > end[:-1]])
+            last = np.append(first[1:], True)
+            rows.append((start[first] << 32) + end[last] - start[first] - LENGTH + 1)
+        yield pd.DataFrame({"place": batch.place, "spans": rows})
 
 
 def remove_repeated_passages(documents: DataFrame, batches: int = 3, folder: str | None = None) -> DataFrame:
@@ -157,7 +181,7 @@ def remove_repeated_passages(documents: DataFrame, batches: int = 3, folder: str
     index = SuffixLevels(folder or run_folder(documents.sparkSession, "passages"))
     for number in range(batches):
         index.add(placed.where(F.pmod("place", F.lit(batches)) == number))
-    repeats = broadcast_if_small(index.repeats().checkpoint())
+    repeats = broadcast_if_small(index.repeats())
     runs = (placed.select("place", "text").mapInPandas(
         _runs, "place long, start int, count int, anchor long, content long")
         .join(repeats, "anchor", "left_semi").checkpoint())
@@ -189,7 +213,10 @@ def remove_repeated_passages(documents: DataFrame, batches: int = 3, folder: str
     again = single.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
     covered = (judged.where("again").select("place", span)
                .union(single.join(again, "passage").withColumn("count", F.lit(1)).select("place", span))
-               .groupBy("place").agg(F.collect_set("span").alias("spans")))
+               .groupBy("place").agg(F.collect_set("span").alias("spans"))
+               .mapInPandas(_merged, "place long, spans array<long>").checkpoint())
+    if (covered.agg(F.sum(F.size("spans"))).first()[0] or 0) <= FEW_SPANS:
+        covered = F.broadcast(covered)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
