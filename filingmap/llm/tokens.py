@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,12 +16,6 @@ from filingmap.llm.bpe import PrefixBpe
 PORTION = 500_000
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> PrefixBpe:
-    """One encoder a worker and tokenizer file, with all it remembers."""
-    return PrefixBpe(definition)
-
-
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids, decoded`` for every row: the token ids of its whole text and their text.
 
@@ -52,7 +45,7 @@ def _with_encoder(documents: DataFrame, tokenizer_file: str, result, schema: str
     names = [column.split()[0] for column in schema.split(", ")]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition.value)
+        encoder = PrefixBpe(definition.value)  # made for each task, so that an idle worker holds none of its memory
         for batch in batches:
             rows, start, held = [], 0, 0
             for end, text in enumerate(batch.text, 1):
