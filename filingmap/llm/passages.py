@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingmap.operators.joins import broadcast_if_small
-from filingmap.session import run_folder
+from filingmap.session import materialize, run_folder
 
 LENGTH, ANCHOR = 200, 128
 # Starts of anchors within a passage.
@@ -182,11 +182,12 @@ def remove_repeated_passages(documents: DataFrame, batches: int = 3, folder: str
     for number in range(batches):
         index.add(placed.where(F.pmod("place", F.lit(batches)) == number))
     repeats = broadcast_if_small(index.repeats())
-    runs = (placed.select("place", "text").mapInPandas(
+    # Tables of many narrow rows are written by column, in less than half the space of a checkpoint.
+    runs = materialize(placed.select("place", "text").mapInPandas(
         _runs, "place long, start int, count int, anchor long, content long")
-        .join(repeats, "anchor", "left_semi").checkpoint())
+        .join(repeats, "anchor", "left_semi"), "runs")
     counted = runs.groupBy("content").agg((F.count("*") > 1).alias("again"))
-    judged = runs.join(counted, "content").checkpoint()
+    judged = materialize(runs.join(counted, "content"), "judged")
     span = (F.shiftleft(F.col("start").cast("long"), 32) + F.col("count")).alias("span")
     # A passage of an open run may also stand in a run that is settled, so one copy of those joins in.
     open_runs = judged.where("NOT again").select("anchor", "place", span)
@@ -208,8 +209,8 @@ def remove_repeated_passages(documents: DataFrame, batches: int = 3, folder: str
                 place, at, passage = map(np.concatenate, zip(*rows, strict=True))
                 yield pd.DataFrame({"place": place, "start": at, "passage": passage.view(np.int64)})
 
-    single = placed.select("place", "text").join(edges, "place").mapInPandas(
-        passages, "place long, start int, passage long").checkpoint()
+    single = materialize(placed.select("place", "text").join(edges, "place").mapInPandas(
+        passages, "place long, start int, passage long"), "single")
     again = single.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
     covered = (judged.where("again").select("place", span)
                .union(single.join(again, "passage").withColumn("count", F.lit(1)).select("place", span))
