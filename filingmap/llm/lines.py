@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filingmap.llm.linking import linked_components, shared_buckets
 from filingmap.operators.joins import broadcast_if_small
+from filingmap.session import materialize
 
 # Least hashes of a line's shingles that go into its signature. A band is two neighbours in their
 # order; lines with a shingle similarity of 0.8 share one of the seven bands in 99.2% of cases.
@@ -77,12 +78,12 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
              .where((F.length("line") >= SHORTEST) | F.col("line").rlike(SAYS_SOMETHING))
              .withColumn("id", F.xxhash64("line")))
     bands = F.when(F.length("line") >= SHORTEST, band_keys(F.col("line")))
-    signed = lines.select("doc_id", "version", "number", "id", bands.alias("bands")).checkpoint()
+    signed = materialize(lines.select("doc_id", "version", "number", "id", bands.alias("bands")), "signed")
     candidates = shared_buckets(signed.select("id", F.explode("bands").alias("key")))
     wanted = broadcast_if_small(candidates.select("id").distinct().checkpoint())
     runs = rf"(?s)(?=(.{{{WIDTH}}}))"
-    compared = (lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                .withColumn("size", F.size(_hashed_runs(F.col("line"), runs))).checkpoint())
+    compared = materialize(lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+                           .withColumn("size", F.size(_hashed_runs(F.col("line"), runs))), "compared")
     sizes = broadcast_if_small(compared.select("id", "size"))
 
     def elements(ids: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     if components is not None:
         placed = (placed.join(broadcast_if_small(components.withColumnRenamed("node", "id")), "id", "left")
                   .withColumn("id", F.coalesce("component", "id")).drop("component"))
-    placed = placed.checkpoint()
+    placed = materialize(placed, "placed")
     place = F.struct("doc_id", "version", "number")
     # Numbers alone find the lines that repeat; only those need their first place.
     repeated = placed.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filingmap.llm.components import connected_components
 from filingmap.operators.joins import broadcast_if_small
+from filingmap.session import materialize
 
 # Members up to which the components left in a bucket are compared pair by pair; larger buckets are split first.
 FEW = 16
@@ -37,7 +38,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The distinct ``key, id`` rows of all buckets with two ids or more, written once."""
     shared = (buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
               .select("key").checkpoint())
-    return buckets.join(broadcast_if_small(shared), "key").select("key", "id").distinct().checkpoint()
+    return materialize(buckets.join(broadcast_if_small(shared), "key").select("key", "id").distinct(), "buckets")
 
 
 def prefix_buckets(elements: DataFrame, similarity: float) -> DataFrame:
@@ -86,12 +87,12 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
                 .agg(F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("members"))
                 .where("low.component < high.component"))
         if step == "rest":
-            apart = placed.join(ends.select("key", "members"), "key").checkpoint()
+            apart = materialize(placed.join(ends.select("key", "members"), "key"), "apart")
             few = apart.where(F.col("members") <= FEW).select("key", "id", "component")
             pairs = _pairs(few)
             crowd = apart.where(F.col("members") > FEW).select("id", "component").distinct().checkpoint()
             if not crowd.isEmpty():
-                keyed = prefix_buckets(elements(crowd.select("id")), similarity).join(crowd, "id").checkpoint()
+                keyed = materialize(prefix_buckets(elements(crowd.select("id")), similarity).join(crowd, "id"), "keyed")
                 pairs = pairs.union(close_pairs(keyed, similarity))
         else:
             other = F.when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id"))
@@ -100,7 +101,7 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
         pairs = pairs.select(*_in_order("id", "partner")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = materialize(pairs, "pairs")
         if pairs.isEmpty():
             continue
         found = verify(pairs).select("a", "b").checkpoint()
