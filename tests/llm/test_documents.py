@@ -53,7 +53,9 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
-def test_passages_match_a_byte_by_byte_search(documents):
+@pytest.mark.parametrize("few_spans", [passages.FEW_SPANS, -1], ids=["spans sent", "texts shuffled"])
+def test_passages_match_a_byte_by_byte_search(documents, monkeypatch, few_spans):
+    monkeypatch.setattr(passages, "FEW_SPANS", few_spans)
     texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     seen = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
     expected = []
@@ -65,6 +67,20 @@ def test_passages_match_a_byte_by_byte_search(documents):
         expected.append((doc, int(gone.sum()), bytes(np.frombuffer(text, np.uint8)[~gone])))
     found = passages.remove_repeated_passages(documents).collect()
     assert sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in found) == sorted(expected)
+    assert not [t for t in documents.sparkSession.catalog.listTables() if t.name.startswith("suffixes_")]
+
+
+def test_spans_become_one_where_their_bytes_touch():
+    spans = [(1000 << 32) + 1, (0 << 32) + 5, (204 << 32) + 1, (405 << 32) + 2]
+    merged, = passages._merged([pd.DataFrame({"place": [7], "spans": [spans]})])
+    # Bytes 0 to 203 and 204 to 403 touch; 404 stays, and so do those between the others.
+    assert [(s >> 32, s & 0xFFFFFFFF) for s in merged.spans[0].tolist()] == [(0, 205), (405, 2), (1000, 1)]
+
+
+def test_empty_tables_give_no_rows(documents):
+    none = documents.where("doc_id < 0")
+    assert passages.remove_repeated_passages(none).isEmpty()
+    assert lines.drop_repeated_lines(none).isEmpty()
 
 
 def test_tokens_match_the_tokenizer_library(documents):
