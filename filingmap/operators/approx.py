@@ -4,22 +4,18 @@ Distinct counts use DataSketches HLL (``hll_sketch_agg``), which is mergeable
 across partitions, keeps a fixed few kilobytes per group, and counts small
 groups exactly (its coupon list holds every value until the group grows).
 
-Top companies use a mergeable frequent-items summary. Each partition counts
-its own (month, company) pairs, keeps its k largest per month and records
-the largest count it dropped (the floor; 0 when nothing was dropped). A
-company's estimate is the sum over partitions of its kept count, or the
-floor where it was not kept: never below the exact count, and above it by at
-most the sum of floors, which is under month_lines / (k + 1). With k = 1000
-the overestimate stays below 0.1% of the month's lines, and only summaries
-(at most k rows per partition and month) cross the network.
+Top companies use DataSketches frequent items (``approx_top_k``), which are
+mergeable too and keep a bounded number of companies per month. An estimate is
+never below the exact count, and above it by at most 3.5 / tracked of the
+month's lines. With 8 * k companies tracked that is less than 1 / (k + 1), below
+0.1% for k = 1000, and only these summaries cross the network.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingmap.functions.dates import month_start
@@ -40,27 +36,6 @@ def distinct_addresses_per_month(lines: DataFrame, lg_k: int = HLL_LG_K) -> Data
                  F.count(F.lit(1)).alias("lines")))
 
 
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b.groupby(["month", "cik_norm"], sort=False).size() for b in batches if len(b)]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=[0, 1], sort=False).sum().rename("n").reset_index()
-        counts = counts.sort_values(["month", "n"], ascending=[True, False], kind="stable")
-        counts["pos"] = counts.groupby("month", sort=False).cumcount()
-        months = counts.groupby("month", sort=False).agg(lines=("n", "sum"))
-        floor = counts[counts["pos"] == k].set_index("month")["n"]
-        months["floor"] = floor.reindex(months.index).fillna(0).astype("int64")
-        kept = counts[counts["pos"] < k].merge(months[["floor"]], left_on="month", right_index=True)
-        yield pd.DataFrame({"month": kept["month"].values, "cik_norm": kept["cik_norm"].values,
-                            "excess": (kept["n"] - kept["floor"]).astype("int64").values,
-                            "floor": 0, "lines": 0})
-        yield pd.DataFrame({"month": months.index.values, "cik_norm": None,
-                            "excess": 0, "floor": months["floor"].values,
-                            "lines": months["lines"].astype("int64").values})
-    return run
-
-
 def approx_top_companies(lines: DataFrame, share: float = 0.01, limit: int = 100,
                          k: int = SUMMARY_SIZE) -> DataFrame:
     """Per month, up to ``limit`` companies whose estimated lines exceed ``share`` of the month.
@@ -70,18 +45,11 @@ def approx_top_companies(lines: DataFrame, share: float = 0.01, limit: int = 100
     """
     keyed = (lines.select(month_start(file_day("source_file")).alias("month"),
                           repair_cik("cik", "accession").alias("cik_norm"))
-             .where(F.col("cik_norm").isNotNull()))
-    summary = keyed.mapInPandas(
-        _summaries(k), "month date, cik_norm string, excess bigint, floor bigint, lines bigint")
-    per_month = (summary.where(F.col("cik_norm").isNull()).groupBy("month")
-                 .agg(F.sum("floor").alias("floors"), F.sum("lines").alias("month_lines")))
-    items = (summary.where(F.col("cik_norm").isNotNull())
-             .groupBy("month", "cik_norm").agg(F.sum("excess").alias("excess")))
-    est = (items.join(per_month, "month")
-           .select("month", "cik_norm", (F.col("floors") + F.col("excess")).alias("lines_est"),
-                   "month_lines")
-           .where(F.col("lines_est") > F.col("month_lines") * share))
-    rank = F.row_number().over(Window.partitionBy("month")
-                               .orderBy(F.desc("lines_est"), F.asc("cik_norm")))
-    return (est.withColumn("r", rank).where(F.col("r") <= limit)
+             .where(F.col("month").isNotNull() & F.col("cik_norm").isNotNull()))
+    # Enough counters that no company above the share can be missed.
+    tracked = 8 * max(k, limit, math.ceil(1 / share))
+    top = keyed.groupBy("month").agg(F.count(F.lit(1)).alias("month_lines"),
+                                     F.expr(f"approx_top_k(cik_norm, {limit}, {tracked})").alias("top"))
+    return (top.select("month", "month_lines", F.inline("top").alias("cik_norm", "lines_est"))
+            .where(F.col("lines_est") > F.col("month_lines") * share)
             .select("month", "cik_norm", F.col("lines_est").cast("long")))

@@ -52,3 +52,8 @@ def canon(value):
 
 def canon_rows(rows) -> list:
     return sorted((tuple(canon(v) for v in r) for r in rows), key=repr)
+
+
+def plan_of(df) -> str:
+    """The physical plan of ``df`` as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

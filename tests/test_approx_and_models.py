@@ -11,7 +11,7 @@ from filingmap.functions.normalise import file_day, mask_ip, repair_cik
 from filingmap.operators import approx, crawlers, stored
 from filingmap.session import run_folder
 from filingmap.sources.tables import Tables
-from tests.conftest import data_root
+from tests.conftest import data_root, plan_of
 
 
 def log(spark, name="sf0.01"):
@@ -128,3 +128,7 @@ def test_heavy_hitter_bounds_on_made_up_skew(spark):
             assert exact[c] <= e <= exact[c] + total / (k + 1)
         assert all(c in got for c, n in exact.items() if n > 0.01 * total)
         assert got["1000"] >= exact["1000"]
+
+
+def test_top_companies_need_no_python_workers(spark):
+    assert "InPandas" not in plan_of(approx.approx_top_companies(log(spark, "sf0.001")))
