@@ -15,7 +15,9 @@ from filingmap.functions.ipv4 import is_valid_ipv4
 from filingmap.functions.normalise import (accession_filer, file_day, mask_ip, repair_cik,
                                            truncated_cik)
 from filingmap.functions.text import strip_space
+from filingmap.operators.joins import broadcast_if_small
 from filingmap.schemas import LOG_FIELDS
+from filingmap.session import materialize
 
 _MASKED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.[a-z]{3}$"
 _HHMMSS = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
@@ -115,8 +117,17 @@ def late_lines_by_file(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_log_lines(lines: DataFrame) -> DataFrame:
-    """Lines equal in all sixteen columns (NULL equal to NULL) that occur more than once."""
-    return (lines.groupBy(*LOG_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("copies"))
+    """Lines equal in all sixteen columns (NULL equal to NULL) that occur more than once.
+
+    Hashes find the lines that may repeat; only these are compared whole, so
+    no task has to hold all different lines of its files.
+    """
+    columns = [*LOG_FIELDS, "source_file"]
+    hashed = lines.select(*columns, F.xxhash64(*columns).alias("hash"))
+    repeated = materialize(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"),
+                           "repeated-hashes")
+    return (hashed.join(broadcast_if_small(repeated), "hash", "left_semi")
+            .groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("source_file", "ip", "time", "cik", "accession", "copies"))
 

@@ -6,7 +6,7 @@ import pytest
 
 from filingmap.operators import logstats
 from filingmap.schemas import ACCESS_LOG, LOG_FIELDS
-from tests.conftest import canon_rows
+from tests.conftest import canon_rows, plan_of
 
 FIRST, SECOND = "log20160102.csv.gz", "log20160103.csv.gz"
 DAY, NEXT = date(2016, 1, 2), date(2016, 1, 3)
@@ -67,3 +67,7 @@ def test_returning_visitors(spark):
     got = logstats.returning_visitors_by_company(spark.createDataFrame(rows, ACCESS_LOG)).collect()
     assert canon_rows(got) == [(date(2016, 1, 1), "7", 1, 1, 0), (date(2016, 4, 1), "7", 2, 1, 1),
                                (date(2016, 5, 1), "7", 1, 0, 1)]
+
+
+def test_only_repeated_lines_are_compared_whole(lines):
+    assert "LeftSemi" in plan_of(logstats.duplicate_log_lines(lines))
