@@ -124,7 +124,7 @@ def answer_searches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """(request_id, keyword, matches, companies) for every search request."""
     searches = requests.where(F.col("kind") == "search").select("request_id", "keyword")
     counted = search.pattern_matches(search.pattern_table(searches), directory)
-    return (searches.join(counted, F.upper("keyword") == F.col("upper_kw"), "left")
+    return (searches.join(counted.hint("merge"), F.upper("keyword") == F.col("upper_kw"), "left")
             .select("request_id", "keyword",
                     F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
                     F.coalesce("companies", F.lit(0)).cast("long").alias("companies")))

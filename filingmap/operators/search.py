@@ -26,6 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingmap.operators.joins import broadcast_if_small
+from filingmap.session import materialize
+
 GRAM_MAX = 3
 
 
@@ -57,8 +60,12 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     """Per pattern: matches (matching directory rows, repeats each) and companies (distinct cik).
 
     Input is ``pattern_table`` output; every pattern gets a row, 0 when nothing matches.
+
+    Only the grams asked for and the anchors are sent to every executor. Tables
+    that grow with the keywords are merged instead, so the driver never holds them.
     """
-    names = directory.groupBy("cik", "name").agg(F.count(F.lit(1)).alias("copies"))
+    patterns = materialize(patterns, "patterns")
+    names = materialize(directory.groupBy("cik", "name").agg(F.count(F.lit(1)).alias("copies")), "directory-names")
     name_grams = names.select("cik", "name", "copies",
                               F.explode(_grams(F.col("name"), range(1, GRAM_MAX + 1))).alias("gram"))
     plain = ((F.size("segments") == 1) & ~F.col("upper_kw").contains("_")
@@ -67,12 +74,6 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     # its matches are that gram's totals, with no candidate join at all.
     short = plain & (F.length(F.col("segments")[0]) <= GRAM_MAX)
     direct_grams = patterns.where(short).select("pattern", F.col("segments")[0].alias("gram"))
-    # Totals only for the grams some keyword asks for.
-    gram_stats = (name_grams.join(direct_grams.select("gram").distinct(), "gram", "left_semi")
-                  .groupBy("gram").agg(F.sum("copies").alias("rows"), F.countDistinct("cik").alias("ciks")))
-    direct = (direct_grams.join(gram_stats, "gram", "left")
-              .select("pattern", F.col("rows").alias("matches"), F.col("ciks").alias("companies")))
-
     literal = patterns.where((F.size("segments") > 0) & ~short)
     longest = F.array_max(F.transform("segments", lambda s: F.length(s)))
     # Candidate anchors: every 3-gram of the segments, or failing that the longest segment.
@@ -81,17 +82,24 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
         F.explode(F.when(longest >= GRAM_MAX,
                          F.flatten(F.transform("segments", lambda s: _grams(s, range(GRAM_MAX, GRAM_MAX + 1)))))
                   .otherwise(F.filter("segments", lambda s: F.length(s) == longest))).alias("gram"))
-    # Frequencies only for the grams the keywords could anchor on.
-    gram_freq = (name_grams.join(options.select("gram").distinct(), "gram", "left_semi")
-                 .groupBy("gram").agg(F.count(F.lit(1)).alias("freq")))
-    anchors = (options.join(gram_freq, "gram", "left")
-               .groupBy("pattern", "plain", "run")
-               .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), "gram")).alias("gram")))
+    # One pass gives the figures of all grams that the keywords ask for; companies only where a keyword is the gram.
+    wanted = materialize(direct_grams.select("gram", F.lit(True).alias("whole"))
+                         .union(options.select("gram", F.lit(False))).groupBy("gram").agg(F.max("whole").alias("whole")),
+                         "wanted-grams")
+    gram_stats = materialize(
+        name_grams.join(broadcast_if_small(wanted), "gram").groupBy("gram")
+        .agg(F.count(F.lit(1)).alias("freq"), F.sum("copies").alias("rows"),
+             F.countDistinct(F.when(F.col("whole"), F.col("cik"))).alias("ciks")), "gram-figures").hint("merge")
+    direct = (direct_grams.join(gram_stats, "gram", "left")
+              .select("pattern", F.col("rows").alias("matches"), F.col("ciks").alias("companies")))
+    anchors = materialize(options.join(gram_stats, "gram", "left")
+                          .groupBy("pattern", "plain", "run")
+                          .agg(F.min_by("gram", F.struct(F.coalesce("freq", F.lit(0)), "gram")).alias("gram")), "anchors")
     # A keyword without wildcards is one literal run: a substring test
     # verifies it without building a regular expression per candidate.
     matches = F.when(F.col("plain"), F.col("name").contains(F.col("run"))).otherwise(
         F.like(F.col("name"), F.col("pattern")))
-    verified = (anchors.join(name_grams, "gram")
+    verified = (name_grams.join(broadcast_if_small(anchors), "gram")
                 .where(matches)
                 .groupBy("pattern")
                 .agg(F.sum("copies").alias("matches"), F.countDistinct("cik").alias("companies")))
@@ -107,14 +115,14 @@ def pattern_matches(patterns: DataFrame, directory: DataFrame) -> DataFrame:
     from_top = Window.partitionBy(F.lit(0)).orderBy(F.desc("len")).rowsBetween(
         Window.unboundedPreceding, 0)
     all_lens = needed.unionByName(by_len.select("len")).unionByName(cik_len.select("len")).distinct()
-    cumulative = (all_lens.join(by_len, "len", "left").join(cik_len, "len", "left")
+    cumulative = (all_lens.join(by_len.hint("merge"), "len", "left").join(cik_len.hint("merge"), "len", "left")
                   .select("len", F.sum(F.coalesce("rows", F.lit(0))).over(from_top).alias("matches"),
                           F.sum(F.coalesce("ciks", F.lit(0))).over(from_top).alias("companies")))
-    wild_counts = (wild.join(cumulative, wild["underscores"] == cumulative["len"], "left")
+    wild_counts = (wild.join(cumulative.hint("merge"), wild["underscores"] == cumulative["len"], "left")
                    .select("pattern", "matches", "companies"))
 
     counted = verified.unionByName(direct).unionByName(wild_counts)
-    return (patterns.select("upper_kw", "pattern").join(counted, "pattern", "left")
+    return (patterns.select("upper_kw", "pattern").join(counted.hint("merge"), "pattern", "left")
             .select("upper_kw", "pattern",
                     F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
                     F.coalesce("companies", F.lit(0)).cast("long").alias("companies")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filingmap.operators import reports, requests, search
 from filingmap.plans import reports as jobs
 from filingmap.session import run_folder
-from tests.conftest import data_root
+from tests.conftest import data_root, plan_of
 
 
 def like(name: str, pattern: str) -> bool:
@@ -173,3 +173,12 @@ def test_malformed_report_dates_are_rejected(spark):
             reports.country_totals(counts, "7", bad, "2016-12-31")
     assert reports.country_totals(counts, "7", "2016-12-31", "2016-01-01").count() == 0
     assert reports.country_totals(counts, "7", "2016-01-01", "2016-01-01").count() == 1
+
+
+def test_only_anchors_are_sent_to_every_executor(spark):
+    directory = spark.createDataFrame([("1", "ACME INC"), ("2", "ABLE CO")], "cik string, name string")
+    asked = spark.createDataFrame([(1, "search", "acme"), (2, "search", "_"), (3, "search", "zz")],
+                                  "request_id long, kind string, keyword string")
+    answers = requests.answer_searches(asked, directory)
+    assert plan_of(answers).count("BroadcastHashJoin") <= 2
+    assert {r.request_id: r.matches for r in answers.collect()} == {1: 1, 2: 2, 3: 0}
