@@ -49,7 +49,8 @@ def keyword_suggestions(searches: DataFrame, directory: DataFrame) -> DataFrame:
     for_words = terms.select(F.length("term").alias("length")).distinct().select(near).distinct()
     terms = terms.withColumn("length", F.length("term")).join(for_terms, "length", "left_semi")
     words = words.withColumn("length", F.length("word")).join(for_words, "length", "left_semi")
-    met = (terms.select("term", F.explode(remainders(F.col("term"))).alias("rest"))
+    # What is left of the terms is hundreds of times their size, so it is merged and never sent whole.
+    met = (terms.select("term", F.explode(remainders(F.col("term"))).alias("rest")).hint("merge")
            .join(words.select("word", "companies", F.explode(remainders(F.col("word"))).alias("rest")), "rest")
            .select("term", "word", "companies").distinct())
     return (met.withColumn("distance", F.levenshtein("term", "word")).where(F.col("distance") <= MOST_EDITS)

@@ -11,6 +11,7 @@ import pytest
 from filingmap.operators import readers
 from filingmap.operators.suggestions import keyword_suggestions
 from filingmap.schemas import CIK_COMPANY, READER_VISITS
+from tests.conftest import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +109,9 @@ def test_suggestions_equal_brute_force(spark):
     terms = {t.strip().upper() for t in typed if t and t.strip() and not any(t.upper() in name for _, name in names)}
     expected = {(t, w, edits(t, w), len(c)) for t in terms for w, c in words.items() if edits(t, w) <= 2}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 5
+
+
+def test_remainders_of_terms_are_not_sent_whole(spark):
+    found = keyword_suggestions(spark.createDataFrame([("acmee",)], "keyword string"),
+                                spark.createDataFrame([("1", "ACME STEEL")], CIK_COMPANY))
+    assert "SortMergeJoin [rest" in plan_of(found)
