@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filingmap.functions.dates import month_start
 from filingmap.functions.normalise import file_day, mask_ip, repair_cik
 from filingmap.operators import approx, crawlers, stored
+from filingmap.schemas import ACCESS_LOG
 from filingmap.session import run_folder
 from filingmap.sources.tables import Tables
 from tests.conftest import data_root, plan_of
@@ -132,3 +133,26 @@ def test_heavy_hitter_bounds_on_made_up_skew(spark):
 
 def test_top_companies_need_no_python_workers(spark):
     assert "InPandas" not in plan_of(approx.approx_top_companies(log(spark, "sf0.001")))
+
+
+def test_crawler_model_reads_the_log_once(spark):
+    lines = log(spark, "sf0.001")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    crawlers.train_and_score(lines.mapInArrow(counted, lines.schema), run_folder(spark, "model-test") + "/model",
+                             "2016-01-01", "2016-09-30", "2016-10-01", "2016-12-31").collect()
+    assert read.value == lines.count()
+
+
+def test_crawler_units_count_distinct_values(spark):
+    # Made-up lines of one address: two companies, one of them twice, and a line without a document.
+    rows = [("1.2.3.abc", "2016-03-01", time, "0.0", cik, "0001-16-1", document, "200.0", "1.0", "0.0", "0.0", "0.0", "0.0",
+             "0.0", None, "log20160301.csv.gz")
+            for time, cik, document in [("00:00:00", "7.0", "a"), ("00:10:00", "7.0", "a"), ("02:00:00", "8.0", None)]]
+    unit = crawlers.unit_features(spark.createDataFrame(rows, ACCESS_LOG)).first()
+    assert (unit["lines"], unit["companies"], unit["filings"], unit["documents"], unit["hours"]) == (3, 2, 1, 1, 2)
