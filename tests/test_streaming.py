@@ -107,3 +107,20 @@ def test_hourly_counts_across_restart(spark, split_log):
     got = hourly.hourly_country_counts(spark, f"{run}/landed", **args)
     want = hourly.country_counts(t.access_log, hourly.address_directory(t.geo_blocks), t.geo_locations)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
+
+
+def test_typed_landing_spreads_the_lines_of_a_large_file(spark):
+    # Made-up lines of one day in one file.
+    run = run_folder(spark, "one-day-test")
+    lines = spark.range(4000).select(*[F.lit(None).cast("string").alias(c) for c in ACCESS_LOG.fieldNames()], "id")
+    (lines.withColumn("source_file", F.lit("log20160301.csv.gz")).withColumn("time", F.format_string("%02d:00:00", F.col("id") % 24))
+     .drop("id").coalesce(1).write.parquet(f"{run}/landed"))
+    # So few lines would be put together again.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = landing.land_typed_log(spark, f"{run}/landed", f"{run}/out", f"{run}/ckpt")
+    finally:
+        spark.conf.set(setting, before)
+    assert got.count() == 4000 and len(got.inputFiles()) > 1
