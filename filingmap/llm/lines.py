@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingmap.llm.linking import linked_components, shared_buckets
+from filingmap.llm.linking import linked_components, outlined_pairs, shared_buckets
 from filingmap.operators.joins import broadcast_if_small
 from filingmap.session import materialize
 
@@ -102,7 +102,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
                 .select("a", "b", "size_a", "size_b", F.explode(F.array(sets)).alias("sets"))
                 .where(both * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b"))))
 
-    components = linked_components(candidates, verify, elements, similarity)
+    components = linked_components(candidates, verify, lambda crowd: outlined_pairs(crowd, elements, similarity))
     placed = signed.drop("bands")
     if components is not None:
         placed = (placed.join(broadcast_if_small(components.withColumnRenamed("node", "id")), "id", "left")

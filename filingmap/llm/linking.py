@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from filingmap.session import materialize
 
 # Members up to which the components left in a bucket are compared pair by pair; larger buckets are split first.
 FEW = 16
+# 64-bit words in the outline of a set.
+OUTLINE = 16
 
 
 def _in_order(a: str, b: str) -> list:
@@ -61,20 +64,56 @@ def prefix_buckets(elements: DataFrame, similarity: float) -> DataFrame:
                                       (F.col("common") - F.col("rank") + 1).alias("rest"))
 
 
+def prefix_pairs(crowd: DataFrame, elements: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """``id, partner`` rows of a crowd's sets that meet in far smaller buckets, by their rarest elements."""
+    placed = crowd.select("id", "component").distinct().checkpoint()
+    keyed = materialize(prefix_buckets(elements(placed.select("id")), similarity).join(placed, "id"), "keyed")
+    return close_pairs(keyed, similarity)
+
+
+def outlines(elements: DataFrame) -> DataFrame:
+    """``id, size, outline_0, ...``: each set's size and, for each remainder of its hashes, if an odd number has it.
+
+    An element that only one of two sets has changes one bit at most, so the
+    sets differ in at least as many elements as their outlines do in bits.
+    """
+    word = F.shiftright("element", 6).bitwiseAND(OUTLINE - 1)
+    bit = F.expr("shiftleft(1L, cast(element & 63 as int))")
+    return elements.groupBy("id").agg(F.count("*").alias("size"), *[
+        F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"outline_{i}") for i in range(OUTLINE)])
+
+
+def outlined_pairs(crowd: DataFrame, elements: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """``id, partner`` rows of a crowd's buckets, without those whose outlines differ too much.
+
+    Suits families of related sets with few links: nearly all their pairs go
+    within the join, so what is written doesn't grow with the square of a family.
+    """
+    drawn = outlines(elements(crowd.select("id").distinct())).checkpoint()
+    names = drawn.columns[1:]
+    partners = crowd.join(drawn, "id").select("key", F.col("id").alias("partner"), F.col("component").alias(
+        "partner_component"), *[F.col(c).alias(f"partner_{c}") for c in names])
+    differing = reduce(lambda x, y: x + y, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"partner_{c}"))) for c in names[1:]])
+    allowed = (1 - similarity) * (F.col("size") + F.col("partner_size")) + 1e-6
+    return (crowd.join(drawn, "id").join(partners, "key")
+            .where("component < partner_component").where(differing * (1 + similarity) <= allowed)
+            .select("id", "partner"))
+
+
 def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                      elements: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame | None:
+                      narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
     """``node, component`` for all rows linked to a smaller one, or None if there is no link.
 
     ``members`` holds the ``key, id`` rows of shared buckets; ``verify`` gets distinct ``a, b`` pairs
-    of ids and returns those that are truly linked; ``elements`` gives the
-    ``id, element`` rows of the sets whose ids it gets.
+    of ids and returns those that are truly linked; ``narrow`` gets the ``key,
+    id, component`` rows of large buckets and returns the ``id, partner`` rows
+    that can be linked.
 
     Two rounds compare each member of a bucket with one member of another
     component, which costs as many comparisons as there are members and leaves
     few components in a bucket full of copies. Then all pairs of different
-    components are compared in buckets of a few members. The members of larger
-    ones are first put into new, far smaller buckets by their rarest elements,
-    so no link is given up.
+    components are compared in buckets of a few members. In larger ones, only
+    pairs that can't be linked are left out first, so no link is given up.
     """
     links = tested = components = None
     for step in ("smallest", "other", "rest"):
@@ -90,10 +129,9 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
             apart = materialize(placed.join(ends.select("key", "members"), "key"), "apart")
             few = apart.where(F.col("members") <= FEW).select("key", "id", "component")
             pairs = _pairs(few)
-            crowd = apart.where(F.col("members") > FEW).select("id", "component").distinct().checkpoint()
+            crowd = apart.where(F.col("members") > FEW).select("key", "id", "component")
             if not crowd.isEmpty():
-                keyed = materialize(prefix_buckets(elements(crowd.select("id")), similarity).join(crowd, "id"), "keyed")
-                pairs = pairs.union(close_pairs(keyed, similarity))
+                pairs = pairs.union(narrow(crowd))
         else:
             other = F.when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id"))
             pairs = placed.join(ends, "key").withColumn("partner", F.col("low.id") if step == "smallest" else other)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingmap.llm.linking import linked_components, shared_buckets
+from filingmap.llm.linking import linked_components, prefix_pairs, shared_buckets
 from filingmap.llm.shingles import shingle_set
 from filingmap.operators.joins import broadcast_if_small
 
@@ -155,7 +155,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     def elements(ids: DataFrame) -> DataFrame:
         return sets.join(ids, "id", "left_semi").select("id", F.explode("hashes").alias("element"))
 
-    components = linked_components(candidates, verify, elements, similarity)
+    components = linked_components(candidates, verify, lambda crowd: prefix_pairs(crowd, elements, similarity))
     rooted = classes.select("content", F.col("id").alias("root"))
     if components is not None:
         rooted = (rooted.join(components.withColumnRenamed("node", "root"), "root", "left")

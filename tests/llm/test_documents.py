@@ -226,6 +226,20 @@ def test_first_shared_elements_bound_the_overlap(spark):
     assert alike and alike <= pairs
 
 
+def test_related_lines_are_left_out_before_they_are_paired(spark):
+    rng = np.random.default_rng(6)
+    start, sets = rng.integers(0, 2**62, 300), {}
+    for i in range(150):  # made up: one set with 10 to 120 elements replaced, so that all are related and few alike
+        sets[i] = set(rng.choice(start, 300 - rng.integers(10, 120), replace=False).tolist())
+        sets[i] |= set(rng.integers(0, 2**62, 300 - len(sets[i])).tolist())
+    rows = spark.createDataFrame([(i, e) for i, found in sets.items() for e in found], "id long, element long")
+    crowd = spark.range(150).selectExpr("0L key", "id", "id component")
+    pairs = [(r.id, r.partner) for r in linking.outlined_pairs(
+        crowd, lambda ids: rows.join(ids, "id", "left_semi"), 0.75).collect()]
+    alike = {(a, b) for a, b in combinations(sets, 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert alike and alike <= set(pairs) and len(pairs) < len(alike) + 150 * 149 / 2 / 10
+
+
 def test_outlines_never_understate_an_overlap():
     rng = np.random.default_rng(4)
     pool = rng.integers(0, 2**63, 9000, dtype=np.uint64)
