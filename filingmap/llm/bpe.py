@@ -37,7 +37,9 @@ class PrefixBpe:
         model = spec["model"]
         if model["type"] != "BPE" or model.get("continuing_subword_prefix") or spec.get("decoder"):
             raise ValueError("expected a BPE model without subword prefix or decoder")
-        plain = dict(spec, truncation=None, padding=None, post_processor=None)
+        # The library only normalizes and splits here, so it gets no vocabulary of its own to hold.
+        empty = {"type": "BPE", "vocab": {}, "merges": []}
+        plain = dict(spec, truncation=None, padding=None, post_processor=None, added_tokens=[], model=empty)
         self.library = Tokenizer.from_str(json.dumps(plain))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = (regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -66,16 +68,27 @@ class PrefixBpe:
         # When a token comes into being while merging: single characters are there from the start.
         self.made_at = {joined: rank for rank, (_, _, joined) in enumerate(ids)}
         self.edge = lru_cache(maxsize=None)(self._edge)
-        self.compatible = lru_cache(maxsize=REMEMBERED_PAIRS)(self._compatible)
+        self.tokens = max(vocab.values(), default=0) + 1
+        self.fitting: dict[int, bool] = {}  # by one number for each pair, which takes far less memory than a tuple
         self.matcher = ahocorasick.Automaton()
         for token, i in vocab.items():
-            whole = i not in self.parts or self.compatible(*self.parts[i], joined=True)
+            whole = i not in self.parts or self._compatible(*self.parts[i], joined=True)
             if whole and token:  # a token that merging never produces takes no part
                 ends = bool(self.suffix) and token.endswith(self.suffix)
                 key = token[:len(token) - len(self.suffix)] + "\n" if ends else token
                 self.matcher.add_word(key, (i, len(key)))
         self.matcher.make_automaton()
 
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether two tokens may stand side by side; frequent pairs are remembered."""
+        pair = left * self.tokens + right
+        fits = self.fitting.get(pair)
+        if fits is None:
+            if len(self.fitting) >= REMEMBERED_PAIRS:
+                self.fitting.clear()
+            fits = self.fitting[pair] = self._compatible(left, right)
+        return fits
+
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Symbols at one edge of a token from the first to the token itself, with their last rank."""
         symbols, until = [], float("inf")
