@@ -100,6 +100,20 @@ def outlined_pairs(crowd: DataFrame, elements: Callable[[DataFrame], DataFrame],
             .select("id", "partner"))
 
 
+def _one_each(pairs: DataFrame) -> DataFrame:
+    """For each id in ``a, b`` rows, the one with its smallest partner."""
+    both = pairs.select("a", "b").union(pairs.select("b", "a"))
+    return both.groupBy("a").agg(F.min("b").alias("b")).select(*_in_order("a", "b")).distinct()
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``a, b`` rows whose ends are in different components."""
+    for end in ("a", "b"):
+        pairs = (pairs.join(components.toDF(end, f"{end}_component"), end, "left")
+                 .withColumn(f"{end}_component", F.coalesce(f"{end}_component", end)))
+    return pairs.where("a_component != b_component").select("a", "b")
+
+
 def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                       narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
     """``node, component`` for all rows linked to a smaller one, or None if there is no link.
@@ -142,6 +156,20 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
         pairs = materialize(pairs, "pairs")
         if pairs.isEmpty():
             continue
+        before, left = float("inf"), pairs.count()
+        while step == "rest" and left < 0.75 * before:
+            # In a family of near copies, one partner for each links most; only pairs still apart need a comparison.
+            some = _one_each(pairs).checkpoint()
+            if left <= FEW * some.count():
+                break
+            found = verify(some).select("a", "b").checkpoint()
+            pairs = pairs.join(some, ["a", "b"], "left_anti")
+            if not found.isEmpty():
+                links = found if links is None else links.union(found)
+                components = connected_components(links)
+                pairs = _still_apart(pairs, components)
+            pairs = materialize(pairs, "pairs")
+            before, left = left, pairs.count()
         found = verify(pairs).select("a", "b").checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
         if not found.isEmpty():

@@ -240,6 +240,22 @@ def test_related_lines_are_left_out_before_they_are_paired(spark):
     assert alike and alike <= set(pairs) and len(pairs) < len(alike) + 150 * 149 / 2 / 10
 
 
+def test_dense_families_need_few_comparisons(spark):
+    compared = []
+
+    def verify(pairs):  # made up: half of all pairs are linked
+        compared.append(pairs.count())
+        return pairs.where(F.xxhash64("a", "b") % 2 == 0)
+
+    def narrow(crowd):
+        others = crowd.toDF("key", "partner", "other")
+        return crowd.join(others, "key").where("component < other").select("id", "partner")
+
+    found = linking.linked_components(spark.range(200).selectExpr("0L key", "id"), verify, narrow)
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(1, 200)}
+    assert sum(compared) < 6000
+
+
 def test_outlines_never_understate_an_overlap():
     rng = np.random.default_rng(4)
     pool = rng.integers(0, 2**63, 9000, dtype=np.uint64)
