@@ -7,7 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from filingmap.operators.coaccess import coaccess_components, human_visits, meeting_points
+from filingmap.operators.coaccess import (
+    coaccess_components, counted_pairs, human_visits, meeting_points, split_visitors)
 from filingmap.operators.peers import company_groups
 from filingmap.plans.companies import company_peer_groups
 from filingmap.schemas import ACCESS_COUNTS, ACCESS_LOG
@@ -27,8 +28,16 @@ def visits_with_a_bulk_visitor():
     return rows + [line(f"8.8.{v}", c, crawler="1.0") for v in range(3) for c in range(150)] + rows[:50]
 
 
-def test_components_equal_all_pairs(spark):
-    lines = spark.createDataFrame(visits_with_a_bulk_visitor(), ACCESS_LOG)
+def visits_of_many_bulk_visitors():
+    """Five visitors who open 40 of 150 companies each day, and thirty who open two."""
+    pick = random.Random(7)
+    rows = [line(f"9.9.{v}", c, day) for v in range(5) for day in (1, 2) for c in pick.sample(range(150), 40)]
+    return rows + [line(f"1.1.{v}", c) for v in range(30) for c in pick.sample(range(20), 2)]
+
+
+@pytest.mark.parametrize("rows", [visits_with_a_bulk_visitor, visits_of_many_bulk_visitors])
+def test_components_equal_all_pairs(spark, rows):
+    lines = spark.createDataFrame(rows(), ACCESS_LOG)
     held, shared = defaultdict(set), defaultdict(set)
     for ip, *_, cik in {(r.ip_net, r.day, r.company) for r in human_visits(lines).collect()}:
         held[cik].add(ip)
@@ -56,6 +65,13 @@ def test_bulk_visitors_pair_no_companies(spark):
     assert meeting_points(visits, 3).where("ip_net = '9.9.9.0'").isEmpty()
 
 
+def test_readers_of_a_popular_company_are_counted_once(spark):
+    rows = [line(f"1.{v // 250}.{v % 250}", c) for v in range(600) for c in (1000, v % 300 + 1)]
+    ordinary, bulk = split_visitors(human_visits(spark.createDataFrame(rows, ACCESS_LOG)))
+    assert bulk.isEmpty()
+    assert {r.found for r in counted_pairs(ordinary).collect()} == {2} and counted_pairs(ordinary).count() == 300
+
+
 def check_groups(counts, found, groups):
     """No empty group, nearly every company nearest to its own group's mean, and groups that are tighter than one."""
     totals = defaultdict(lambda: defaultdict(int))
