@@ -8,6 +8,7 @@ is shuffled near eight bytes for each distinct n-gram of a block.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 from types import SimpleNamespace
@@ -38,12 +39,14 @@ START, END = np.uint64(0x5851F42D4C957F2D), xxhash.xxh3_64_intdigest(b"")
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """All highest bytes first, then all second ones and so on: small or sorted numbers compress well so."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1)[:, ::-1].T).tobytes()
+    """All highest bytes first, then all second ones and so on: small numbers compress well so."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize)[:, ::-1].T)
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(planes) + packer.flush()
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
 
@@ -61,6 +64,15 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
             yield SimpleNamespace(**batch.slice(at, 1).to_pylist()[0])
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in ascending order, by their differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 class Runs(NamedTuple):
     """The n-grams of one length that end at each token of a block, and the words before that token."""
 
@@ -93,7 +105,7 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, row, order: int) -> Block:
-        tokens = _unpacked(row.vocabulary, np.uint64)[_unpacked(row.tokens, np.uint32)]
+        tokens = _unpacked_keys(row.vocabulary)[_unpacked(row.tokens, np.uint32)]
         lengths = np.array(row.lengths)
         starts = np.cumsum(lengths) - lengths
         first = np.zeros(len(tokens), bool)
@@ -123,7 +135,7 @@ def pack(documents: DataFrame, is_training: Column) -> DataFrame:
             ids, training, hashes = zip(*held, strict=True)
             vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
             row = {"block": (partition << 20) + count, "doc_ids": ids, "training": training,
-                   "lengths": [len(h) for h in hashes], "vocabulary": _packed(vocabulary),
+                   "lengths": [len(h) for h in hashes], "vocabulary": _packed_keys(vocabulary),
                    "tokens": _packed(tokens.astype(np.uint32))}
             return pa.RecordBatch.from_pylist([row], to_arrow_schema(result))
 
@@ -166,11 +178,12 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
             cuts = [slice(*cut) for cut in pairwise([*cuts, len(part)])]
             yield pa.RecordBatch.from_pydict({
                 "block": np.full(len(held), row.block), "part": held,
-                "keys": [_packed(block.keys[cut]) for cut in cuts], "counts": [_packed(counts[cut]) for cut in cuts]})
+                "keys": [_packed_keys(block.keys[cut]) for cut in cuts], "counts": [_packed(counts[cut]) for cut in cuts]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", ignore_index=True)
-        keys, number = np.unique(np.concatenate([_unpacked(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
+        asked = [_unpacked_keys(k) for k in rows["keys"]]
+        keys, number = np.unique(np.concatenate(asked), return_inverse=True)
         counts = np.concatenate([_unpacked(c, np.uint32) for c in rows["counts"]]).astype(np.int64)
         total = np.bincount(number, weights=counts >> 1).astype(np.int64)
         others = np.bincount(number, weights=counts & 1) > 0
@@ -178,7 +191,7 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
         answers = np.full(len(keys), -1)
         answers[number[learned[::-1]]] = learned[::-1]  # the first block that holds it in a training text
         result = total[number] * 4 + (answers[number] == np.arange(len(number))) * 2 + others[number]
-        lengths = [len(k) // 8 for k in rows["keys"]]
+        lengths = [len(k) for k in asked]
         seen = []
         for length in range(order):
             own = total[((keys & np.uint64(3)) == length) & (total > 0)]

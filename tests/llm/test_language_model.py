@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filingmap.llm import language_model
 from filingmap.llm.language_model import Model, score_texts
 
 SCHEMA = "doc_id long, text string, score string"
@@ -76,3 +77,14 @@ def test_without_training_texts(spark):
     found = score_texts(table, F.lit(None).cast("boolean")).collect()
     assert [(r.n_tokens, r.n_known, r.base_score, r.score) for r in found] == [(3, 0, 0.0, 0.0)] * 2
     assert score_texts(table.where("false"), F.lit(True)).collect() == []
+
+
+def test_keys_and_counts_are_packed_tightly():
+    pick = np.random.default_rng(5)
+    keys = np.unique(pick.integers(0, 2**64, 100_000, np.uint64))
+    packed = language_model._packed_keys(keys)
+    assert (language_model._unpacked_keys(packed) == keys).all() and len(packed) < 6.2 * len(keys)
+    counts = pick.geometric(0.6, 100_000) * 4
+    packed = language_model._packed(counts)
+    assert (language_model._unpacked(packed, np.int64) == counts).all() and len(packed) < 0.4 * len(counts)
+    assert len(language_model._unpacked_keys(language_model._packed_keys(keys[:0]))) == 0
