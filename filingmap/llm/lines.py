@@ -102,7 +102,10 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
                 .select("a", "b", "size_a", "size_b", F.explode(F.array(sets)).alias("sets"))
                 .where(both * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b"))))
 
-    components = linked_components(candidates, verify, lambda crowd: outlined_pairs(crowd, elements, similarity))
+    def narrow(crowd: DataFrame, drawn: DataFrame | None = None) -> DataFrame:
+        return outlined_pairs(crowd, elements, similarity, drawn)
+
+    components = linked_components(candidates, verify, narrow, narrow)
     placed = signed.drop("bands")
     if components is not None:
         placed = (placed.join(broadcast_if_small(components.withColumnRenamed("node", "id")), "id", "left")

@@ -83,20 +83,23 @@ def outlines(elements: DataFrame) -> DataFrame:
         F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"outline_{i}") for i in range(OUTLINE)])
 
 
-def outlined_pairs(crowd: DataFrame, elements: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+def outlined_pairs(crowd: DataFrame, elements: Callable[[DataFrame], DataFrame], similarity: float,
+                   drawn: DataFrame | None = None) -> DataFrame:
     """``id, partner`` rows of a crowd's buckets, without those whose outlines differ too much.
 
     Suits families of related sets with few links: nearly all their pairs go
     within the join, so what is written doesn't grow with the square of a family.
+    With ``drawn``, some of the crowd's rows, only pairs with one of these.
     """
-    drawn = outlines(elements(crowd.select("id").distinct())).checkpoint()
-    names = drawn.columns[1:]
-    partners = crowd.join(drawn, "id").select("key", F.col("id").alias("partner"), F.col("component").alias(
-        "partner_component"), *[F.col(c).alias(f"partner_{c}") for c in names])
+    outlined = outlines(elements(crowd.select("id").distinct())).checkpoint()
+    names = outlined.columns[1:]
+    placed = crowd.join(outlined, "id")
+    partners = (placed if drawn is None else drawn.join(outlined, "id")).select("key", F.col("id").alias("partner"), *[
+        F.col(c).alias(f"partner_{c}") for c in ("component", *names)])
     differing = reduce(lambda x, y: x + y, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"partner_{c}"))) for c in names[1:]])
     allowed = (1 - similarity) * (F.col("size") + F.col("partner_size")) + 1e-6
-    return (crowd.join(drawn, "id").join(partners, "key")
-            .where("component < partner_component").where(differing * (1 + similarity) <= allowed)
+    return (placed.join(partners, "key")
+            .where("component < partner_component" if drawn is None else "component != partner_component").where(differing * (1 + similarity) <= allowed)
             .select("id", "partner"))
 
 
@@ -115,41 +118,44 @@ def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                      narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+                      narrow: Callable[[DataFrame], DataFrame],
+                      narrow_some: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """``node, component`` for all rows linked to a smaller one, or None if there is no link.
 
     ``members`` holds the ``key, id`` rows of shared buckets; ``verify`` gets distinct ``a, b`` pairs
     of ids and returns those that are truly linked; ``narrow`` gets the ``key,
     id, component`` rows of large buckets and returns the ``id, partner`` rows
-    that can be linked.
-
-    Two rounds compare each member of a bucket with one member of another
-    component, which costs as many comparisons as there are members and leaves
-    few components in a bucket full of copies. Then all pairs of different
-    components are compared in buckets of a few members. In larger ones, only
-    pairs that can't be linked are left out first, so no link is given up.
+    that can be linked; ``narrow_some`` also gets some of these rows and returns only pairs with them.
+
+    First each bucket's members are compared with one of them, then those of
+    large buckets with a few, unless both are in one component already. That
+    grows with the number of members and leaves few components in a bucket full
+    of copies or near copies. Then all pairs of different components are
+    compared in buckets of a few members. In larger ones, only pairs that can't
+    be linked are left out first, so no link is given up.
     """
     links = tested = components = None
-    for step in ("smallest", "other", "rest"):
+    for step in ("one", "some", "rest"):
         placed = members.withColumn("component", F.col("id"))
         if components is not None:
-            placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
+            placed = (members.join(broadcast_if_small(components.withColumnRenamed("node", "id")), "id", "left")
                       .withColumn("component", F.coalesce("component", "id")))
-        member = F.struct("component", "id")
-        ends = (placed.groupBy("key")
-                .agg(F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("members"))
-                .where("low.component < high.component"))
-        if step == "rest":
+        mixed = F.xxhash64("id", F.lit(step))
+        ends = (placed.groupBy("key").agg(F.min(F.struct(mixed.alias("order"), "id", "component")).alias("one"),
+                                          F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.count("*").alias("members"))
+                .where("low < high").select("key", "one", "members"))
+        if step == "one" or step == "some" and narrow_some is None:
+            pairs = (placed.join(ends, "key").where("component != one.component")
+                     .select("id", F.col("one.id").alias("partner")))
+        else:
             apart = materialize(placed.join(ends.select("key", "members"), "key"), "apart")
-            few = apart.where(F.col("members") <= FEW).select("key", "id", "component")
-            pairs = _pairs(few)
-            crowd = apart.where(F.col("members") > FEW).select("key", "id", "component")
+            large = apart.where(F.col("members") > FEW)
+            crowd = large.select("key", "id", "component")
+            pairs = _pairs(apart.where(F.col("members") <= FEW).select("key", "id", "component"))
             if not crowd.isEmpty():
-                pairs = pairs.union(narrow(crowd))
-        else:
-            other = F.when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id"))
-            pairs = placed.join(ends, "key").withColumn("partner", F.col("low.id") if step == "smallest" else other)
-            pairs = pairs.where("id != partner")
+                few = large.where(F.pmod(mixed, "members") < FEW).select("key", "id", "component")
+                pairs = pairs.union(narrow(crowd) if step == "rest" else narrow_some(crowd, few))
         pairs = pairs.select(*_in_order("id", "partner")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -157,7 +163,7 @@ def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFram
         if pairs.isEmpty():
             continue
         before, left = float("inf"), pairs.count()
-        while step == "rest" and left < 0.75 * before:
+        while step != "one" and left < 0.75 * before:
             # In a family of near copies, one partner for each links most; only pairs still apart need a comparison.
             some = _one_each(pairs).checkpoint()
             if left <= FEW * some.count():

@@ -256,6 +256,23 @@ def test_dense_families_need_few_comparisons(spark):
     assert sum(compared) < 6000
 
 
+def test_loose_families_make_few_pairs(spark):
+    made = []
+
+    def verify(pairs):  # made up: a fifth of all pairs are linked
+        return pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(5)) == 0)
+
+    def narrow(crowd, drawn=None):
+        others = (crowd if drawn is None else drawn).toDF("key", "partner", "other")
+        pairs = crowd.join(others, "key").where("component < other" if drawn is None else "component != other")
+        made.append(pairs.count())
+        return pairs.select("id", "partner")
+
+    found = linking.linked_components(spark.range(400).selectExpr("0L key", "id"), verify, narrow, narrow)
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(1, 400)}
+    assert sum(made) < 20000
+
+
 def test_outlines_never_understate_an_overlap():
     rng = np.random.default_rng(4)
     pool = rng.integers(0, 2**63, 9000, dtype=np.uint64)
