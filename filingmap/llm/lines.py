@@ -17,6 +17,8 @@ from filingmap.session import materialize
 SIGNATURE = 8
 # Characters in a shingle, for signatures and for the exact comparison.
 SIGNATURE_WIDTH, WIDTH = 12, 8
+# More characters than any text has.
+MOST = 2**31 - 1
 # Words and characters from which a line is signed by its words, and up to which by every character.
 FEW_WORDS, SHORT = (6, 10), (40, 60)
 # Shorter lines are compared for equality only.
@@ -33,6 +35,14 @@ def _hashed_runs(line: Column, pattern: str) -> Column:
                                         lambda gram: F.xxhash64(gram)))
 
 
+def _shingles(line: Column) -> Column:
+    """Distinct hashes of a line's shingles at every character."""
+    # Cutting the line into shingles from each of the first places on is faster than looking ahead at every character.
+    cuts = [F.regexp_extract_all(F.substring(line, i + 1, MOST), F.lit(rf"(?s).{{{WIDTH}}}"), F.lit(0))
+            for i in range(WIDTH)]
+    return F.array_distinct(F.transform(F.flatten(F.array(*cuts)), lambda gram: F.xxhash64(gram)))
+
+
 def _neighbours(hashes: Column) -> Column:
     """Band keys from the least hashes. Use it within a lambda, which computes the hashes once."""
     return F.transform(F.array(F.slice(F.sort_array(hashes), 1, SIGNATURE)), lambda found: F.zip_with(
@@ -50,14 +60,13 @@ def band_keys(line: Column) -> Column:
     between get both kinds of keys, so similar lines always have one in common.
     """
     starts = rf"(?s)(?<![a-z0-9à-ÿ])(?=(.{{1,{SIGNATURE_WIDTH}}}))"
-    every = rf"(?s)(?=(.{{{WIDTH}}}))"
     none = F.array().cast("array<array<bigint>>")
 
     def keys(found: Column) -> Column:
         by_word = (F.size(found) >= FEW_WORDS[0]) & (F.length(line) >= SHORT[0])
         by_character = (F.size(found) <= FEW_WORDS[1]) | (F.length(line) < SHORT[1])
         return F.flatten(F.concat(F.when(by_word, _neighbours(found)).otherwise(none),
-                                  F.when(by_character, _neighbours(_hashed_runs(line, every))).otherwise(none)))
+                                  F.when(by_character, _neighbours(_shingles(line))).otherwise(none)))
 
     return F.flatten(F.transform(F.array(_hashed_runs(line, starts)), keys))
 
@@ -81,13 +90,12 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     signed = materialize(lines.select("doc_id", "version", "number", "id", bands.alias("bands")), "signed")
     candidates = shared_buckets(signed.select("id", F.explode("bands").alias("key")))
     wanted = broadcast_if_small(candidates.select("id").distinct().checkpoint())
-    runs = rf"(?s)(?=(.{{{WIDTH}}}))"
     compared = materialize(lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                           .withColumn("size", F.size(_hashed_runs(F.col("line"), runs))), "compared")
+                           .withColumn("size", F.size(_shingles(F.col("line")))), "compared")
     sizes = broadcast_if_small(compared.select("id", "size"))
 
     def elements(ids: DataFrame) -> DataFrame:
-        sets = compared.join(ids, "id", "left_semi").select("id", _hashed_runs(F.col("line"), runs).alias("found"))
+        sets = compared.join(ids, "id", "left_semi").select("id", _shingles(F.col("line")).alias("found"))
         return sets.select("id", F.explode("found").alias("element"))
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
         near = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
                 .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")))
         # An exploded struct keeps the optimizer from computing the sets again for each use.
-        sets = F.struct(_hashed_runs(F.col("one"), runs).alias("x"), _hashed_runs(F.col("two"), runs).alias("y"))
+        sets = F.struct(_shingles(F.col("one")).alias("x"), _shingles(F.col("two")).alias("y"))
         both = F.size(F.array_intersect("sets.x", "sets.y"))
         return (near.join(compared.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
                 .join(compared.select(F.col("id").alias("b"), F.col("line").alias("two")), "b")

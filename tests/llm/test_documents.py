@@ -145,6 +145,13 @@ def test_similar_lines_of_any_length_meet(spark, letters):
     assert len(recall) >= 4 and min(r.met for r in recall) >= 0.97, recall
 
 
+def test_shingles_start_at_every_character(spark):
+    texts = ["", "seven c", "just eig", "the cat the cat the cat", "été 山川 😀 and 😀 more", "x" * 50]
+    found = spark.createDataFrame([(t,) for t in texts], "line string").select(
+        "line", F.size(lines._shingles(F.col("line"))).alias("n")).collect()
+    assert {r.line: r.n for r in found} == {t: len({t[i:i + 8] for i in range(len(t) - 7)}) for t in texts}
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the house and the river that was there with them", "de": "das haus und der fluss die nicht dort waren",
             "fr": "la maison et la riviere qui etait dans les champs", "es": "la casa y el rio que estaba en los campos"}
